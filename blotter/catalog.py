@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from blotter.plans import monthly
+from blotter.plans import dayparts, monthly, profiles
 from blotter.sources.extracts import incidents_from_extracts, read_extract
 from blotter.sources.lookups import read_geocodes, read_incomes, read_stations
-from blotter.sources.sinks import read_csv_back, write_single_csv
+from blotter.sources.sinks import read_csv_back, write_single_csv, write_text_lines
 from blotter.session import output_path
 
 
@@ -98,3 +98,83 @@ def daily_incident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekday_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.weekday_hour_counts(Tables(spark, tables_dir).incidents())
+
+
+# Parts of the day
+
+
+def street_crime_by_daypart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Street incidents per part of the day, saved as one CSV file."""
+    report = dayparts.street_crime_by_daypart(Tables(spark, tables_dir).incidents())
+    return _saved_single_csv(spark, report, "street_crime_by_daypart")
+
+
+def street_crime_by_daypart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day-part counts as ``('label', n)`` lines in one text file, read back."""
+    report = dayparts.street_crime_by_daypart_lines(Tables(spark, tables_dir).incidents())
+    path = output_path(spark, "reports", "street_crime_by_daypart_lines")
+    write_text_lines(report, path)
+    return spark.read.text(path)
+
+
+def street_daypart_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dayparts.street_daypart_by_area(Tables(spark, tables_dir).incidents())
+
+
+def incidents_by_daypart_and_premise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dayparts.incidents_by_daypart_and_premise(Tables(spark, tables_dir).incidents())
+
+
+# Profiles
+
+
+def incidents_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.incidents_by_area(Tables(spark, tables_dir).incidents())
+
+
+def top_premises_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.top_premises_per_area(Tables(spark, tables_dir).incidents())
+
+
+def top_crime_types_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.top_crime_types_per_year(Tables(spark, tables_dir).incidents())
+
+
+def firearm_share_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.firearm_share_by_area(Tables(spark, tables_dir).incidents())
+
+
+def arrest_rate_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.arrest_rate_by_area(Tables(spark, tables_dir).incidents())
+
+
+def weapon_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.weapon_type_counts(Tables(spark, tables_dir).incidents())
+
+
+def victims_by_descent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.victims_by_descent(Tables(spark, tables_dir).incidents())
+
+
+def victim_age_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.victim_age_by_area(Tables(spark, tables_dir).incidents())
+
+
+def mocode_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.mocode_frequency(Tables(spark, tables_dir).incidents())
+
+
+def multi_offense_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.multi_offense_reports(Tables(spark, tables_dir).incidents())
+
+
+def first_and_last_incident_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.first_and_last_incident_per_area(Tables(spark, tables_dir).incidents())
+
+
+def hot_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.hot_locations(Tables(spark, tables_dir).incidents())
+
+
+def spatial_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.spatial_grid_counts(Tables(spark, tables_dir).incidents())
