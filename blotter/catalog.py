@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from blotter.plans import dayparts, monthly, profiles
+from blotter.plans import dayparts, income, monthly, profiles, stations
 from blotter.sources.extracts import incidents_from_extracts, read_extract
 from blotter.sources.lookups import read_geocodes, read_incomes, read_stations
-from blotter.sources.sinks import read_csv_back, write_single_csv, write_text_lines
+from blotter.sources.sinks import read_csv_back, write_csv, write_single_csv, write_text_lines
 from blotter.session import output_path
 
 
@@ -57,6 +57,14 @@ def _saved_single_csv(spark: SparkSession, report: DataFrame, name: str) -> Data
     return read_csv_back(spark, path, schema)
 
 
+def _saved_csv(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Write a report as CSV part files and return it read back."""
+    path = output_path(spark, "reports", name)
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in report.schema.fields])
+    write_csv(report, path)
+    return read_csv_back(spark, path, schema)
+
+
 # Calendar reports
 
 
@@ -178,3 +186,112 @@ def hot_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spatial_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.spatial_grid_counts(Tables(spark, tables_dir).incidents())
+
+
+# ZIP areas and incomes
+
+
+def clean_incomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return income.clean_incomes(Tables(spark, tables_dir).incomes())
+
+
+def geocode_incidents_to_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return income.geocode_incidents_to_zip(t.incidents(), t.geocodes())
+
+
+def zips_with_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return income.zips_with_incidents(t.incidents(), t.geocodes(), t.incomes())
+
+
+def richest_and_poorest_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return income.income_extremes(t.incidents(), t.geocodes(), t.incomes())
+
+
+def victim_descent_in_income_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Victims of 2015 by descent over the income-extreme ZIPs, saved as CSV."""
+    t = Tables(spark, tables_dir)
+    report = income.victim_descent_in_income_extremes(t.incidents(), t.geocodes(), t.incomes())
+    return _saved_single_csv(spark, report, "victim_descent_in_income_extremes")
+
+
+def victim_descent_by_join_strategy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return income.victim_descent_by_join_strategy(t.incidents(), t.geocodes(), t.incomes())
+
+
+def victim_descent_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return income.victim_descent_by_zip(t.incidents(), t.geocodes())
+
+
+def incidents_per_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return income.incidents_per_zip(t.incidents(), t.geocodes())
+
+
+def geocode_coverage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return income.geocode_coverage_by_year(t.incidents(), t.geocodes())
+
+
+def zip_lookup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return income.zip_lookup_conflicts(Tables(spark, tables_dir).geocodes())
+
+
+# Police stations
+
+
+def firearm_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.firearm_incidents(Tables(spark, tables_dir).incidents())
+
+
+def assigned_station_per_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stations.assigned_station_per_incident(t.incidents(), t.stations())
+
+
+def assigned_station_distance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    report = stations.assigned_station_distance_by_year(t.incidents(), t.stations())
+    return _saved_single_csv(spark, report, "assigned_station_distance_by_year")
+
+
+def assigned_station_distance_by_division(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    report = stations.assigned_station_distance_by_division(t.incidents(), t.stations())
+    return _saved_single_csv(spark, report, "assigned_station_distance_by_division")
+
+
+def nearest_station_per_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stations.nearest_station_per_incident(t.incidents(), t.stations())
+
+
+def nearest_station_distance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    report = stations.nearest_station_distance_by_year(t.incidents(), t.stations())
+    return _saved_single_csv(spark, report, "nearest_station_distance_by_year")
+
+
+def nearest_station_distance_by_division(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    report = stations.nearest_station_distance_by_division(t.incidents(), t.stations())
+    return _saved_single_csv(spark, report, "nearest_station_distance_by_division")
+
+
+def incident_station_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stations.incident_station_pairs(t.incidents(), t.stations())
+
+
+def nearest_vs_assigned_station_by_division(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stations.nearest_vs_assigned_station_by_division(t.incidents(), t.stations())
+
+
+def station_workload_by_division(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stations.station_workload_by_division(t.incidents(), t.stations())
