@@ -7,8 +7,6 @@ each map task instead of a hot join key.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from blotter.functions.text import currency_to_double
 from blotter.operators.geocode import attach_zip, numeric_geocodes
 from blotter.operators.joins import JOIN_STRATEGIES, join_with_strategy, semi_join
 from blotter.operators.ranking import union_extremes
+from blotter.plans.base_table import occurred_in_year
 from blotter.plans.incidents_sql import DESCENT_LABEL_SQL, INCIDENTS_CTE
 from blotter.schemas import CITY_COMMUNITY_PREFIX
 
@@ -25,16 +24,6 @@ def _n() -> F.Column:
     return F.count(F.lit(1))
 
 
-def occurred_in_year(incidents: DataFrame, year: int) -> DataFrame:
-    """Incidents whose occurrence date lies in the calendar year (NULL dates out).
-
-    Written as a half-open date range rather than ``year(date) = y`` so the
-    predicate stays a plain comparison that can reach a date-typed scan.
-    """
-    start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
-    return incidents.where((F.col("date_occ") >= F.lit(start)) & (F.col("date_occ") < F.lit(end)))
-
-
 def clean_incomes(incomes: DataFrame, prefix: str = CITY_COMMUNITY_PREFIX) -> DataFrame:
     """Income rows of communities starting with ``prefix``, with a numeric income."""
     return incomes.where(F.col("community").startswith(prefix)).select(
