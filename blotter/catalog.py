@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from blotter.plans import dayparts, income, monthly, profiles, stations
+from blotter.plans import base_table, dayparts, income, merge, monthly, profiles, quality, stations
 from blotter.sources.extracts import incidents_from_extracts, read_extract
 from blotter.sources.lookups import read_geocodes, read_incomes, read_stations
 from blotter.sources.sinks import read_csv_back, write_csv, write_single_csv, write_text_lines
-from blotter.session import output_path
+from blotter.session import fresh_path, output_path
 
 
 class Tables:
@@ -295,3 +295,75 @@ def nearest_vs_assigned_station_by_division(spark: SparkSession, tables_dir: str
 def station_workload_by_division(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return stations.station_workload_by_division(t.incidents(), t.stations())
+
+
+# Base table
+
+
+def count_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return base_table.count_incidents(t.hist(), t.recent())
+
+
+def ingest_crime_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and save the base table; return it as read back from Parquet."""
+    t = Tables(spark, tables_dir)
+    table, _ = base_table.ingest_incidents(
+        spark, t.hist(), t.recent(), output_path(spark, "tables", "incidents")
+    )
+    return table
+
+
+def partition_base_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = output_path(spark, "tables", "incidents_by_year")
+    base_table.write_partitioned_by_year(Tables(spark, tables_dir).incidents(), path)
+    return base_table.read_partitioned_by_year(spark, path)
+
+
+def csv_round_trip_base_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = output_path(spark, "exports", "incidents_csv")
+    return base_table.csv_round_trip(spark, Tables(spark, tables_dir).incidents(), path)
+
+
+def incidents_in_year(spark: SparkSession, tables_dir: str, year: int = 2015) -> DataFrame:
+    return base_table.occurred_in_year(Tables(spark, tables_dir).incidents(), year)
+
+
+def assign_incident_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return base_table.assign_incident_ids(Tables(spark, tables_dir).incidents())
+
+
+# Data quality
+
+
+def validate_crime_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine rule-breaking raw rows and return the per-rule counts."""
+    t = Tables(spark, tables_dir)
+    _, counts = quality.quarantine_invalid(
+        spark,
+        {"hist": t.hist(), "recent": t.recent()},
+        output_path(spark, "quarantine", "crime_extracts"),
+    )
+    return counts
+
+
+def report_number_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.report_number_conflicts(t.hist(), t.recent())
+
+
+def report_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.report_status_changes(t.hist(), t.recent())
+
+
+def reporting_delay_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reporting_delay_by_year(Tables(spark, tables_dir).incidents())
+
+
+def upsert_recent_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the older extract as the current table, then merge the recent one into it."""
+    t = Tables(spark, tables_dir)
+    root = fresh_path(spark, "tables", "current_reports")
+    merge.merge_into_table(spark, root, t.hist(), "hist")
+    return merge.merge_into_table(spark, root, t.recent(), "recent")
