@@ -13,7 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from blotter.plans import base_table, dayparts, income, merge, monthly, profiles, quality, stations
+from blotter.plans import (
+    base_table,
+    dayparts,
+    estimates,
+    income,
+    merge,
+    models,
+    monthly,
+    profiles,
+    quality,
+    spatial,
+    stations,
+)
 from blotter.sources.extracts import incidents_from_extracts, read_extract
 from blotter.sources.lookups import read_geocodes, read_incomes, read_stations
 from blotter.sources.sinks import read_csv_back, write_csv, write_single_csv, write_text_lines
@@ -367,3 +379,59 @@ def upsert_recent_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_path(spark, "tables", "current_reports")
     merge.merge_into_table(spark, root, t.hist(), "hist")
     return merge.merge_into_table(spark, root, t.recent(), "recent")
+
+
+# Estimates
+
+
+def approx_distinct_points_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_points_by_area(Tables(spark, tables_dir).incidents())
+
+
+def approx_distinct_reports_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct report numbers per filing year over the raw rows of both extracts."""
+    t = Tables(spark, tables_dir)
+    return estimates.approx_distinct_reports_by_year(t.hist().unionByName(t.recent()))
+
+
+def approx_nearest_distance_quantiles_by_division(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return estimates.approx_nearest_distance_quantiles_by_division(t.incidents(), t.stations())
+
+
+def approx_median_reporting_delay_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_median_reporting_delay_by_year(Tables(spark, tables_dir).incidents())
+
+
+def approx_top_mocodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_top_mocodes(Tables(spark, tables_dir).incidents())
+
+
+def sampled_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.sampled_monthly_counts(Tables(spark, tables_dir).incidents())
+
+
+# Spatial summaries
+
+
+def incident_median_center_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.median_center_by_area(spark, Tables(spark, tables_dir).incidents())
+
+
+def crime_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.crime_hotspot_clusters(Tables(spark, tables_dir).incidents())
+
+
+# Learned reports
+
+
+def arrest_outcome_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.arrest_outcome_classifier(Tables(spark, tables_dir).incidents())
+
+
+def firearm_involvement_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.firearm_involvement_classifier(Tables(spark, tables_dir).incidents())
+
+
+def monthly_incident_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_incident_forecast(Tables(spark, tables_dir).incidents())
