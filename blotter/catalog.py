@@ -4,8 +4,9 @@ Every function here takes ``(spark, tables_dir)``, where ``tables_dir``
 holds one Parquet file or folder per table (``crime_reports_hist``,
 ``crime_reports_recent``, ``police_stations``, ``zip_geocodes``,
 ``zip_incomes``). Reports that are saved as files are written below the
-session's shared folder (see ``blotter.session``) and returned as read back
-from there.
+session's shared folder (see ``blotter.session``), each run into a folder of
+its own so an earlier result stays readable, and returned as read back from
+there.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from blotter.plans import (
 from blotter.sources.extracts import incidents_from_extracts, read_extract
 from blotter.sources.lookups import read_geocodes, read_incomes, read_stations
 from blotter.sources.sinks import read_csv_back, write_csv, write_single_csv, write_text_lines
-from blotter.session import fresh_path, output_path
+from blotter.session import fresh_path
 
 
 class Tables:
@@ -63,7 +64,7 @@ class Tables:
 
 def _saved_single_csv(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     """Write a small ordered report as one CSV file and return it read back."""
-    path = output_path(spark, "reports", name)
+    path = fresh_path(spark, "reports", name)
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in report.schema.fields])
     write_single_csv(report, path)
     return read_csv_back(spark, path, schema)
@@ -71,7 +72,7 @@ def _saved_single_csv(spark: SparkSession, report: DataFrame, name: str) -> Data
 
 def _saved_csv(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     """Write a report as CSV part files and return it read back."""
-    path = output_path(spark, "reports", name)
+    path = fresh_path(spark, "reports", name)
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in report.schema.fields])
     write_csv(report, path)
     return read_csv_back(spark, path, schema)
@@ -132,7 +133,7 @@ def street_crime_by_daypart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def street_crime_by_daypart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day-part counts as ``('label', n)`` lines in one text file, read back."""
     report = dayparts.street_crime_by_daypart_lines(Tables(spark, tables_dir).incidents())
-    path = output_path(spark, "reports", "street_crime_by_daypart_lines")
+    path = fresh_path(spark, "reports", "street_crime_by_daypart_lines")
     write_text_lines(report, path)
     return spark.read.text(path)
 
@@ -321,19 +322,19 @@ def ingest_crime_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and save the base table; return it as read back from Parquet."""
     t = Tables(spark, tables_dir)
     table, _ = base_table.ingest_incidents(
-        spark, t.hist(), t.recent(), output_path(spark, "tables", "incidents")
+        spark, t.hist(), t.recent(), fresh_path(spark, "tables", "incidents")
     )
     return table
 
 
 def partition_base_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = output_path(spark, "tables", "incidents_by_year")
+    path = fresh_path(spark, "tables", "incidents_by_year")
     base_table.write_partitioned_by_year(Tables(spark, tables_dir).incidents(), path)
     return base_table.read_partitioned_by_year(spark, path)
 
 
 def csv_round_trip_base_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = output_path(spark, "exports", "incidents_csv")
+    path = fresh_path(spark, "exports", "incidents_csv")
     return base_table.csv_round_trip(spark, Tables(spark, tables_dir).incidents(), path)
 
 
@@ -354,7 +355,7 @@ def validate_crime_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, counts = quality.quarantine_invalid(
         spark,
         {"hist": t.hist(), "recent": t.recent()},
-        output_path(spark, "quarantine", "crime_extracts"),
+        fresh_path(spark, "quarantine", "crime_extracts"),
     )
     return counts
 
