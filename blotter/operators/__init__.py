@@ -14,8 +14,18 @@ from blotter.operators.joins import (
 from blotter.operators.ranking import bottom_k, rank_within, top_k, top_n_per_group, union_extremes
 from blotter.operators.nearest import nearest_site, site_distances
 from blotter.operators.geocode import attach_zip, numeric_geocodes
+from blotter.operators.python_rows import (
+    apply_scalar_function,
+    filter_rows_by_function,
+    map_rows_to_pairs,
+    sum_by_key,
+)
 
 __all__ = [
+    "apply_scalar_function",
+    "filter_rows_by_function",
+    "map_rows_to_pairs",
+    "sum_by_key",
     "JOIN_STRATEGIES",
     "attach_zip",
     "bottom_k",

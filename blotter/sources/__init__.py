@@ -8,7 +8,13 @@ from blotter.sources.extracts import (
     read_extract,
     union_extracts,
 )
-from blotter.sources.lookups import read_geocodes, read_incomes, read_stations
+from blotter.sources.lookups import (
+    read_csv_inferred,
+    read_csv_strings,
+    read_geocodes,
+    read_incomes,
+    read_stations,
+)
 from blotter.sources.sinks import (
     read_csv_back,
     write_csv,
@@ -23,6 +29,8 @@ __all__ = [
     "load_incidents",
     "parse_report_dates",
     "read_csv_back",
+    "read_csv_inferred",
+    "read_csv_strings",
     "read_extract",
     "read_geocodes",
     "read_incomes",

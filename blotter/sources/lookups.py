@@ -29,3 +29,18 @@ def read_geocodes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def read_incomes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Median household income text per ZIP: zip_code, community, estimated_median_income."""
     return _read(spark, path, INCOME_SCHEMA, fmt)
+
+
+def read_csv_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """CSV files with a header, column types inferred from the data.
+
+    Inference reads the files once before the real read, so prefer the
+    declared-schema readers above for large inputs; this is for ad hoc
+    files whose layout is not known in advance.
+    """
+    return spark.read.options(header=True, inferSchema=True).csv(path)
+
+
+def read_csv_strings(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """CSV files with a header, every column read as text."""
+    return spark.read.options(header=True, inferSchema=False).csv(path)
