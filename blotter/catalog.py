@@ -27,10 +27,22 @@ from blotter.plans import (
     spatial,
     stations,
 )
+from blotter.schemas import INCIDENT_SCHEMA
+from blotter.session import fresh_path
 from blotter.sources.extracts import incidents_from_extracts, read_extract
 from blotter.sources.lookups import read_geocodes, read_incomes, read_stations
-from blotter.sources.sinks import read_csv_back, write_csv, write_single_csv, write_text_lines
-from blotter.session import fresh_path
+from blotter.sources.sinks import (
+    read_csv_back,
+    write_csv,
+    write_parquet,
+    write_single_csv,
+    write_text_lines,
+)
+from blotter.sources.versioned import is_committed, path_signature
+
+
+# Base tables built in this process: input signature -> written folder.
+_BUILT_INCIDENTS: dict[tuple, str] = {}
 
 
 class Tables:
@@ -50,7 +62,27 @@ class Tables:
         return read_extract(self.spark, self.path("crime_reports_recent"))
 
     def incidents(self) -> DataFrame:
-        return incidents_from_extracts(self.hist(), self.recent())
+        """The de-duplicated incidents table, built once per session and input version.
+
+        The first call unions both extracts, drops repeated rows (one shuffle
+        over all raw columns), parses the dates and writes the result as
+        Parquet below the shared folder. Later calls in the same session over
+        unchanged extracts scan that table, so each report reads only the
+        columns it needs, with its filters pushed into the scan, and no report
+        repeats the de-duplication shuffle.
+        """
+        hist, recent = self.path("crime_reports_hist"), self.path("crime_reports_recent")
+        key = (
+            self.spark.sparkContext.applicationId,
+            path_signature(self.spark, hist),
+            path_signature(self.spark, recent),
+        )
+        out = _BUILT_INCIDENTS.get(key)
+        if out is None or not is_committed(self.spark, out):
+            out = fresh_path(self.spark, "tables", "incidents")
+            write_parquet(incidents_from_extracts(self.hist(), self.recent()), out)
+            _BUILT_INCIDENTS[key] = out
+        return self.spark.read.schema(INCIDENT_SCHEMA).parquet(out)
 
     def stations(self) -> DataFrame:
         return read_stations(self.spark, self.path("police_stations"))

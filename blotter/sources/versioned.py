@@ -66,3 +66,27 @@ def commit_new_version(spark: SparkSession, root: str, table: DataFrame) -> int:
     table.write.mode("overwrite").parquet(version_path(root, nxt))
     return nxt
 
+
+
+def path_signature(spark: SparkSession, path: str) -> tuple:
+    """(name, size, modification time) of every file under ``path``, sorted.
+
+    Two equal signatures mean the input has not changed in between; only
+    file metadata is listed.
+    """
+    fs, root = _file_system(spark, path)
+    if not fs.exists(root):
+        return ()
+    files = fs.listFiles(root, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
+    fs, root = _file_system(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")
+    return bool(fs.exists(marker))
