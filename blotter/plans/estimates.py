@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from blotter.functions.dates import parse_report_date
 from blotter.functions.text import mocode_list
@@ -99,20 +98,19 @@ def approx_median_reporting_delay_by_year(
 def approx_top_mocodes(incidents: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Modus-operandi codes carried by at least ``min_share`` of incidents, with their share.
 
-    Each incident contributes its distinct codes plus one NULL marker, so the
-    per-code counts and the incident total come out of one aggregate; the
-    share is then taken over that small per-code table.
+    Codes are counted once per incident with a map-side combine, so the
+    shuffle carries one row per code and task; the incident total is a
+    scalar subquery that Spark runs once and inlines.
     """
-    codes = F.concat(F.array(F.lit(None).cast("string")), mocode_list("mocodes"))
     counts = (
-        incidents.select(F.explode(codes).alias("mocode"))
+        incidents.select(F.explode(mocode_list("mocodes")).alias("mocode"))
         .groupBy("mocode")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    total = F.max(F.when(F.col("mocode").isNull(), F.col("n"))).over(Window.partitionBy())
+    total = incidents.select(F.count(F.lit(1))).scalar()
     return (
         counts.select("mocode", (F.col("n") / total).alias("est_share"))
-        .where(F.col("mocode").isNotNull() & (F.col("est_share") >= F.lit(min_share)))
+        .where(F.col("est_share") >= F.lit(min_share))
         .orderBy(F.col("est_share").desc(), F.col("mocode").asc())
     )
 

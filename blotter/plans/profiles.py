@@ -117,19 +117,15 @@ def victim_age_by_area(incidents: DataFrame) -> DataFrame:
 def mocode_frequency(incidents: DataFrame) -> DataFrame:
     """Incidents per modus-operandi code and their share of all incidents.
 
-    Every incident also emits one NULL code, so the same aggregate counts
-    all incidents; the share then divides by that count over the small
-    per-code table.
+    The per-code counts are one partial aggregate; the incident total is a
+    scalar subquery that Spark runs once and inlines into the division.
     """
-    codes = F.concat(F.array(F.lit(None).cast("string")), mocode_list("mocodes"))
-    counts = incidents.select(F.explode(codes).alias("mocode")).groupBy("mocode").agg(
-        _n().alias("incidents")
-    )
-    total = F.max(F.when(F.col("mocode").isNull(), F.col("incidents"))).over(Window.partitionBy())
-    return (
-        counts.withColumn("share", F.col("incidents") / total)
-        .where(F.col("mocode").isNotNull())
-        .orderBy(F.col("incidents").desc(), F.col("mocode").asc())
+    counts = incidents.select(F.explode(mocode_list("mocodes")).alias("mocode")).groupBy(
+        "mocode"
+    ).agg(_n().alias("incidents"))
+    total = incidents.select(_n()).scalar()
+    return counts.withColumn("share", F.col("incidents") / total).orderBy(
+        F.col("incidents").desc(), F.col("mocode").asc()
     )
 
 
