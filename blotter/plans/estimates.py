@@ -25,15 +25,19 @@ from blotter.plans.profiles import positioned
 from blotter.plans.stations import nearest_station_per_incident
 
 # Relative standard deviation asked of the HyperLogLog++ sketches. 1% keeps
-# estimates well inside a 5% band while a sketch stays a few kilobytes.
+# estimates well inside a 5% band (16 KB per sketch); 2% keeps them inside a
+# 10% band with a sketch a quarter of that size, so less is shuffled.
 DISTINCT_RSD = 0.01
+COARSE_DISTINCT_RSD = 0.02
 
 # Accuracy parameter of percentile_approx: the rank error is at most
 # 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_points_by_area(incidents: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_points_by_area(
+    incidents: DataFrame, rsd: float = COARSE_DISTINCT_RSD
+) -> DataFrame:
     """Per patrol area, the estimated number of distinct (lat, lon) points with incidents."""
     return (
         positioned(incidents)
