@@ -346,8 +346,9 @@ def station_workload_by_division(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def count_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per extract and distinct incidents, read off the session's built table."""
     t = Tables(spark, tables_dir)
-    return base_table.count_incidents(t.hist(), t.recent())
+    return base_table.count_built_incidents(t.hist(), t.recent(), t.incidents())
 
 
 def ingest_crime_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:

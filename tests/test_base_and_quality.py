@@ -114,3 +114,10 @@ def test_upsert_is_idempotent(spark, odd_dir):
     first = sorted(map(_key, once.toPandas().itertuples(index=False)))
     twice = merge.merge_into_table(spark, root, t.recent(), "recent")
     assert sorted(map(_key, twice.toPandas().itertuples(index=False))) == first
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_one_scan_count_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    t = catalog.Tables(spark, folder)
+    assert_same_rows(base_table.count_incidents(t.hist(), t.recent()), base_table.COUNT_INCIDENTS_SQL, folder)
