@@ -337,6 +337,11 @@ def nearest_vs_assigned_station_by_division(spark: SparkSession, tables_dir: str
     return stations.nearest_vs_assigned_station_by_division(t.incidents(), t.stations())
 
 
+def station_catchment_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stations.station_catchment_overlap(t.incidents(), t.stations())
+
+
 def station_workload_by_division(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return stations.station_workload_by_division(t.incidents(), t.stations())

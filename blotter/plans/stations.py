@@ -137,6 +137,38 @@ def nearest_vs_assigned_station_by_division(
     )
 
 
+def station_catchment_overlap(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per pair of divisions: firearm incidents of one whose closest station is the other's.
+
+    Each firearm incident is paired with every station serving its area (its
+    assigned division) and with its closest station (the nearest division);
+    pairs where the two divisions differ are counted, with the mean extra km
+    to the assigned station. Shows where patrol boundaries and station
+    placement disagree. Columns: assigned_division, nearest_division,
+    incidents, avg_extra_km.
+    """
+    nearest = nearest_site(
+        firearm_incidents(incidents),
+        stations,
+        tie_break=("prec", "fid"),
+        site_cols=("division",),
+        distance_col="nearest_km",
+    ).withColumnRenamed("division", "nearest_division")
+    joined = nearest.join(_stations_by_area(stations), "area", "inner").where(
+        ~F.col("nearest_division").eqNullSafe(F.col("division"))
+    )
+    extra = haversine_km("lat", "lon", "station_lat", "station_lon") - F.col("nearest_km")
+    return (
+        joined.groupBy(F.col("division").alias("assigned_division"), "nearest_division")
+        .agg(F.count(F.lit(1)).alias("incidents"), F.avg(extra).alias("avg_extra_km"))
+        .orderBy(
+            F.col("incidents").desc(),
+            F.col("assigned_division").asc_nulls_first(),
+            F.col("nearest_division").asc_nulls_first(),
+        )
+    )
+
+
 def station_workload_by_division(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per division: all, firearm and street incidents of the areas its stations serve.
 
@@ -236,6 +268,14 @@ SELECT division, count(*) AS incidents,
 FROM both_sites GROUP BY 1 ORDER BY 2 DESC, 1
 """
 
+STATION_CATCHMENT_OVERLAP_SQL = _NEAREST_CTE + f"""
+SELECT s.division AS assigned_division, n.division AS nearest_division, count(*) AS incidents,
+       avg({haversine_sql('n.lat', 'n.lon', 's.y', 's.x')} - n.distance_km) AS avg_extra_km
+FROM nearest n JOIN police_stations s ON s.prec = n.area
+WHERE n.division IS DISTINCT FROM s.division
+GROUP BY 1, 2 ORDER BY 3 DESC, 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
 STATION_WORKLOAD_BY_DIVISION_SQL = INCIDENTS_CTE + """
 SELECT s.division, count(*) AS incidents,
        count(*) FILTER (WHERE i.weapon_used_cd BETWEEN 100 AND 199) AS firearm_incidents,

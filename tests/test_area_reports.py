@@ -40,6 +40,7 @@ CASES = [
         stations.NEAREST_VS_ASSIGNED_STATION_BY_DIVISION_SQL,
         True,
     ),
+    (catalog.station_catchment_overlap, stations.STATION_CATCHMENT_OVERLAP_SQL, True),
     (catalog.station_workload_by_division, stations.STATION_WORKLOAD_BY_DIVISION_SQL, True),
 ]
 
