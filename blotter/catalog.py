@@ -474,3 +474,7 @@ def firearm_involvement_classifier(spark: SparkSession, tables_dir: str) -> Data
 
 def monthly_incident_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.monthly_incident_forecast(Tables(spark, tables_dir).incidents())
+
+
+def monthly_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_forecast_backtest(Tables(spark, tables_dir).incidents())

@@ -8,7 +8,8 @@ over the scored rows.
 
 The forecast fits, per patrol area, a straight-line trend plus one level per
 calendar month, all from grouped sums; the monthly table is tiny next to the
-incidents, and the fit needs no driver loop.
+incidents, and the fit needs no driver loop. The backtest refits the same
+model without each area's last twelve months and scores it on them.
 """
 
 from __future__ import annotations
@@ -135,16 +136,16 @@ def monthly_counts_by_area(incidents: DataFrame) -> DataFrame:
     )
 
 
-def monthly_incident_forecast(incidents: DataFrame, horizon: int = 12) -> DataFrame:
-    """Per area, forecast incidents for the ``horizon`` months after its last month on record.
+def fit_monthly_trend(monthly: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit ``count(t) = b·t + s(calendar month)`` per area by least squares.
 
-    Model per area: ``count(t) = b·t + s(calendar month)``, fitted by least
-    squares with one level per calendar month, so the trend is measured
-    within each calendar month and is not confused with the seasons. A
-    calendar month the area has never seen gets the area's overall level.
-    Forecasts below zero are clipped to 0. Columns: area, year, month, forecast.
+    ``monthly`` has one row per area and month with incidents (area, month,
+    t, incidents). The slope is measured within each calendar month, so it
+    is not confused with the seasons. Returns the per-area table (f_area,
+    last_t, b, level), where ``level`` is the area's intercept for calendar
+    months it has never seen, and the per-area-and-month table (m_area,
+    m_month, mt, my) from which each month's own level follows.
     """
-    monthly = monthly_counts_by_area(incidents)
     y = F.col("incidents").cast("double")
     t = F.col("t").cast("double")
     per_month = monthly.groupBy(F.col("area").alias("m_area"), F.col("month").alias("m_month")).agg(
@@ -165,26 +166,94 @@ def monthly_incident_forecast(incidents: DataFrame, horizon: int = 12) -> DataFr
     trend = per_area.join(last, per_area["f_area"].eqNullSafe(last["l_area"])).select(
         "f_area", "last_t", slope.alias("b"), (F.col("ay") - slope * F.col("at")).alias("level")
     )
-    seasonal = per_month.select("m_area", "m_month", "mt", "my")
-    steps = F.sequence(F.lit(1), F.lit(horizon))
-    future = trend.select(
-        "f_area", "b", "level", F.explode(F.transform(steps, lambda h: F.col("last_t") + h)).alias("t")
-    ).withColumn("month", (F.col("t") % 12 + 1).cast("int"))
-    out = future.join(
+    return trend, per_month.select("m_area", "m_month", "mt", "my")
+
+
+def predict_monthly(seasonal: DataFrame, months: DataFrame) -> DataFrame:
+    """Add ``forecast`` to ``months`` (f_area, b, level, t, month, ...), clipped at 0."""
+    out = months.join(
         seasonal,
-        future["f_area"].eqNullSafe(seasonal["m_area"]) & (future["month"] == seasonal["m_month"]),
+        months["f_area"].eqNullSafe(seasonal["m_area"]) & (months["month"] == seasonal["m_month"]),
         "left",
     )
     season_level = F.coalesce(F.col("my") - F.col("b") * F.col("mt"), F.col("level"))
     value = F.col("b") * F.col("t") + season_level
-    return out.select(
+    return out.withColumn("forecast", F.greatest(value, F.lit(0.0))).drop(
+        "m_area", "m_month", "mt", "my"
+    )
+
+
+def _months_after(trend: DataFrame, first: Column, count: int) -> DataFrame:
+    """``count`` month indexes per area from ``first`` on, with their calendar month."""
+    steps = F.sequence(F.lit(0), F.lit(count - 1))
+    return trend.select(
+        "*", F.explode(F.transform(steps, lambda h: first + h)).alias("t")
+    ).withColumn("month", (F.col("t") % 12 + 1).cast("int"))
+
+
+def monthly_incident_forecast(incidents: DataFrame, horizon: int = 12) -> DataFrame:
+    """Per area, forecast incidents for the ``horizon`` months after its last month on record.
+
+    See ``fit_monthly_trend`` for the model. A calendar month the area has
+    never seen gets the area's overall level. Forecasts below zero are
+    clipped to 0. Columns: area, year, month, forecast.
+    """
+    trend, seasonal = fit_monthly_trend(monthly_counts_by_area(incidents))
+    future = _months_after(trend, F.col("last_t") + 1, horizon)
+    return predict_monthly(seasonal, future).select(
         F.col("f_area").alias("area"),
         F.floor(F.col("t") / 12).cast("int").alias("year"),
         "month",
-        F.greatest(value, F.lit(0.0)).alias("forecast"),
+        "forecast",
     ).orderBy(F.col("area").asc_nulls_first(), "year", "month")
 
 
+def monthly_forecast_backtest(incidents: DataFrame, holdout: int = 12) -> DataFrame:
+    """Score the monthly forecast on each area's last ``holdout`` months.
+
+    Per area, the model is fitted on every month before the last
+    ``holdout`` months of its record and asked for those months; a held-out
+    month without incidents counts as 0 actual incidents. Areas with no
+    month before the held-out window are left out. Columns: area, months,
+    actual, forecast (totals over the window), mae, rmse, bias (mean
+    forecast minus actual) and mape (mean absolute error over actual, on
+    months with incidents).
+    """
+    monthly = monthly_counts_by_area(incidents)
+    last = monthly.groupBy(F.col("area").alias("c_area")).agg(
+        (F.max("t") - holdout).alias("cutoff")
+    )
+    with_cut = monthly.join(last, monthly["area"].eqNullSafe(last["c_area"]))
+    train = with_cut.where(F.col("t") <= F.col("cutoff")).drop("c_area", "cutoff")
+    held = with_cut.where(F.col("t") > F.col("cutoff")).select(
+        F.col("area").alias("h_area"), F.col("t").alias("h_t"), "incidents"
+    )
+    trend, seasonal = fit_monthly_trend(train)
+    window = _months_after(
+        trend.join(last, trend["f_area"].eqNullSafe(last["c_area"])),
+        F.col("cutoff") + 1,
+        holdout,
+    )
+    scored = predict_monthly(seasonal, window)
+    scored = scored.join(
+        held, scored["f_area"].eqNullSafe(held["h_area"]) & (scored["t"] == held["h_t"]), "left"
+    ).withColumn("actual", F.coalesce(F.col("incidents"), F.lit(0)).cast("double"))
+    err = F.col("forecast") - F.col("actual")
+    return (
+        scored.groupBy(F.col("f_area").alias("area"))
+        .agg(
+            F.count(F.lit(1)).alias("months"),
+            F.sum("actual").alias("actual"),
+            F.sum("forecast").alias("forecast"),
+            F.avg(F.abs(err)).alias("mae"),
+            F.sqrt(F.avg(err * err)).alias("rmse"),
+            F.avg(err).alias("bias"),
+            F.avg(F.when(F.col("actual") > 0, F.abs(err) / F.col("actual"))).alias("mape"),
+        )
+        .orderBy(F.col("area").asc_nulls_first())
+    )
+
+
 def held_out_accuracy(scored: DataFrame, label: str, predicted: str = "predicted") -> DataFrame:
     """Share of scored rows whose predicted label equals the true one."""
     hit = (F.col(label) == F.col(predicted)).cast("double")

@@ -220,3 +220,53 @@ def test_forecast_recovers_a_trend_with_seasons(spark):
     for k, r in enumerate(got):
         expected = 5 + (36 + k) + season[k]
         assert r["forecast"] == pytest.approx(expected, abs=1e-6)
+
+
+def _backtest_by_hand(counts, holdout=12):
+    """Brute-force backtest of one area's {month index: count} series, or None."""
+    cutoff = max(counts) - holdout
+    train = {t: y for t, y in counts.items() if t <= cutoff}
+    if not train:
+        return None
+    ts = sorted(train)
+    months = sorted({t % 12 for t in ts})
+    design = np.array([[t] + [1.0 if t % 12 == m else 0.0 for m in months] for t in ts])
+    coef, *_ = np.linalg.lstsq(design, np.array([train[t] for t in ts], float), rcond=None)
+    b, levels = coef[0], dict(zip(months, coef[1:]))
+    overall = np.mean([train[t] for t in ts]) - b * np.mean(ts)
+    window = range(cutoff + 1, cutoff + holdout + 1)
+    pred = np.array([max(b * t + levels.get(t % 12, overall), 0.0) for t in window])
+    actual = np.array([float(counts.get(t, 0)) for t in window])
+    err = pred - actual
+    seen = actual > 0
+    return {
+        "months": holdout, "actual": actual.sum(), "forecast": pred.sum(),
+        "mae": np.abs(err).mean(), "rmse": np.sqrt((err**2).mean()), "bias": err.mean(),
+        "mape": (np.abs(err)[seen] / actual[seen]).mean(),
+    }
+
+
+def test_forecast_backtest_matches_a_brute_force_fit(spark):
+    rng = np.random.default_rng(7)
+    rows, counts = [], {1: {}, 2: {}, 3: {}}
+    n = 0
+    # Made-up histories: area 1 over 40 months with one empty held-out month,
+    # area 2 over 30 months missing a calendar month in training, area 3 over
+    # 12 months only (nothing left to train on).
+    spans = {1: range(40), 2: range(30), 3: range(12)}
+    for area, span in spans.items():
+        for i in span:
+            if (area == 1 and i == 35) or (area == 2 and i % 12 == 4 and i < 18):
+                continue
+            year, month = 2016 + i // 12, i % 12 + 1
+            count = int(rng.integers(1, 9)) + i // 4
+            counts[area][year * 12 + month - 1] = count
+            for _ in range(count):
+                n += 1
+                rows.append((n, f"{month:02d}/10/{year} 12:00:00 AM", area, 34.0, -118.0, None, "IC"))
+    got = {r["area"]: r for r in models.monthly_forecast_backtest(_tiny_incidents(spark, rows)).collect()}
+    assert set(got) == {1, 2}
+    for area in (1, 2):
+        expected = _backtest_by_hand(counts[area])
+        for name, value in expected.items():
+            assert got[area][name] == pytest.approx(value, abs=1e-6), (area, name)
