@@ -28,7 +28,7 @@ from blotter.plans import (
     stations,
 )
 from blotter.schemas import INCIDENT_SCHEMA
-from blotter.session import fresh_path
+from blotter.session import fresh_path, shared_dir
 from blotter.sources.extracts import incidents_from_extracts, read_extract
 from blotter.sources.lookups import read_geocodes, read_incomes, read_stations
 from blotter.sources.sinks import (
@@ -468,6 +468,13 @@ def arrest_outcome_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
     return models.arrest_outcome_classifier(Tables(spark, tables_dir).incidents())
 
 
+def arrest_classifier_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out quality of the arrest classifier; its scores are saved once and reread."""
+    scored = models.arrest_outcome_classifier(Tables(spark, tables_dir).incidents())
+    shared_dir(spark)
+    return models.arrest_classifier_quality(scored.checkpoint(eager=True))
+
+
 def firearm_involvement_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.firearm_involvement_classifier(Tables(spark, tables_dir).incidents())
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_firearm, part_of_day
+from blotter.operators.metrics import calibration_by_quantile, log_loss, roc_auc
 from blotter.schemas import ARREST_STATUSES
 
 
@@ -254,6 +255,34 @@ def monthly_forecast_backtest(incidents: DataFrame, holdout: int = 12) -> DataFr
     )
 
 
+def arrest_classifier_quality(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """Held-out quality of the arrest classifier, one row per probability decile.
+
+    ``scored`` is the classifier's output (arrested, arrest_probability,
+    predicted). Each row is one of ``groups`` probability ranges (cut at
+    approximate quantiles): rows, mean/min/max predicted probability and
+    the observed arrest rate, so calibration reads off side by side. The
+    whole-set log_loss, auc and accuracy repeat on every row.
+    """
+    overall = scored.agg(
+        log_loss("arrested", "arrest_probability").alias("log_loss"),
+        F.avg((F.col("arrested") == F.col("predicted")).cast("double")).alias("accuracy"),
+    )
+    auc = roc_auc(scored, "arrested", "arrest_probability").scalar()
+    by_group = calibration_by_quantile(scored, "arrested", "arrest_probability", groups)
+    return by_group.select(
+        F.col("group").alias("decile"),
+        "rows",
+        "mean_probability",
+        "min_probability",
+        "max_probability",
+        F.col("observed_rate").alias("arrest_rate"),
+        overall.select("log_loss").scalar().alias("log_loss"),
+        auc.alias("auc"),
+        overall.select("accuracy").scalar().alias("accuracy"),
+    ).orderBy("decile")
+
+
 def held_out_accuracy(scored: DataFrame, label: str, predicted: str = "predicted") -> DataFrame:
     """Share of scored rows whose predicted label equals the true one."""
     hit = (F.col(label) == F.col(predicted)).cast("double")
