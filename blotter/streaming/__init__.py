@@ -3,6 +3,7 @@
 from blotter.streaming.jobs import (
     distinct_rows,
     first_version_stream,
+    incidents_per_zip_stream,
     ingest_stream,
     monthly_counts_stream,
     nearest_station_stream,
@@ -20,6 +21,7 @@ from blotter.streaming.jobs import (
 __all__ = [
     "distinct_rows",
     "first_version_stream",
+    "incidents_per_zip_stream",
     "ingest_stream",
     "monthly_counts_stream",
     "nearest_station_stream",
