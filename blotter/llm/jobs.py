@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.common import read_table
+from blotter.llm.decontamination import contained_items
 from blotter.llm.embedding_links import link_embeddings
+from blotter.llm.licences import scan_licences
 from blotter.llm.sharding import shuffle_into_shards
 from blotter.llm.url_rules import PAGE_RULES, judge_urls, site_rule
 
@@ -22,6 +24,13 @@ SITE_RULES = [
 TRAINING_SHARDS = 40
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, with the item and the share."""
+    return contained_items(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+
+
 def filter_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to keep by their address: host, path, deciding rule and verdict."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
@@ -35,6 +44,12 @@ def near_copy_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices per document: places of the base phrases, labels and a score."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return scan_licences(documents).select("doc_id", "licences.*")
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A shard and a place in it for every document, as a uniform random shuffle.
 
