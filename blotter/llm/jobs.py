@@ -9,6 +9,7 @@ from blotter.llm.common import read_table
 from blotter.llm.decontamination import contained_items
 from blotter.llm.embedding_links import link_embeddings
 from blotter.llm.licences import scan_licences
+from blotter.llm.line_dedup import drop_repeated_lines
 from blotter.llm.sharding import shuffle_into_shards
 from blotter.llm.url_rules import PAGE_RULES, judge_urls, site_rule
 
@@ -31,6 +32,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with each repeated or nearly repeated line left in one place only."""
+    return drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
 def filter_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to keep by their address: host, path, deciding rule and verdict."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
