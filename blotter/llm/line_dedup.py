@@ -1,10 +1,10 @@
 """Removes lines that repeat across a corpus, also when slightly changed.
 
-Each line gets a SimHash of its words. Lines that differ in few bits agree in
-some pair of blocks of it, so grouping by such pairs brings likely matches
-together. Within a group, lines are compared with the group's first line by
-edit distance; those unlike it form the next round with a first line of their
-own. No step lists all pairs of a group, and equal lines count once.
+Each line gets a SimHash of its words. Lines of one SimHash are compared with
+the first of them by edit distance, and those unlike it form the next round
+with a first line of their own, so a family of variants costs as many
+comparisons as it has lines. What then stands for each SimHash is joined on
+pairs of its blocks, which brings together all that differ in up to two bits.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from blotter.operators.joins import broadcast_if_small
 # Three counters side by side in one long: bits s, s + 21 and s + 42 of a word's hash.
 LANE_BITS = 21
 LANES = sum(1 << (LANE_BITS * k) for k in range(3))
-LONGEST_LINE = 1 << (LANE_BITS - 1)
 BLOCK_BITS = (16, 16, 16, 15)
+MOST_DIFFERING_BITS = 2  # of four blocks, two are then equal
+SIGNED_WORDS = 12
 
 
 def drop_repeated_lines(
@@ -37,9 +38,8 @@ def drop_repeated_lines(
 
     Returns the same rows and columns plus a last one, ``dropped_lines``. Lines
     are compared in lower case without punctuation. They are linked when those
-    forms are equal, or when their SimHashes agree in two of four blocks (always
-    so up to two differing bits) and their edit similarity is at least
-    ``similarity``. Of each linked group the occurrence with the smallest id and
+    forms are equal, or when their SimHashes differ in two bits at most and
+    their edit similarity is at least ``similarity``. Of each linked group the occurrence with the smallest id and
     line number stays. Lines under ``min_words`` words are left alone: headings
     and list marks repeat naturally. A NULL text or id keeps its row unchanged,
     and rows that repeat an id are treated alike.
@@ -75,19 +75,25 @@ def _signed_lines(documents: DataFrame, min_words: int) -> DataFrame:
         f"_{s}": F.sum(F.shiftrightunsigned("word", s).bitwiseAND(F.lit(LANES))) for s in range(LANE_BITS)
     }
     summed = (
-        hashed.select("doc", "pos", F.xxhash64("words").alias("line"), F.explode("words").alias("word"))
+        hashed.select("doc", "pos", F.xxhash64("words").alias("line"), F.explode(_signing_words()).alias("word"))
         .groupBy("doc", "pos", "line")
         .agg(F.count("*").alias("n"), *(c.alias(name) for name, c in counters.items()))
     )
     # Adding this brings a counter's top bit up exactly where over half of the words have the bit.
-    lift = (F.lit(LONGEST_LINE - 1) - F.floor(F.col("n") / 2)) * F.lit(LANES)
+    lift = (F.lit((1 << (LANE_BITS - 1)) - 1) - F.floor(F.col("n") / 2)) * F.lit(LANES)
     signature = F.lit(0).cast("long")
     for s, name in enumerate(counters):
         majority = F.shiftrightunsigned(F.col(name) + F.col("lift"), LANE_BITS - 1).bitwiseAND(F.lit(LANES))
         signature = signature.bitwiseOR(F.shiftleft(majority, s))
-    lifted = summed.withColumn("lift", lift)
-    signature = F.when(F.col("n") < LONGEST_LINE, signature)  # longer lines match exact copies only
-    return lifted.select("doc", "pos", "line", signature.alias("signature"))
+    return summed.withColumn("lift", lift).select("doc", "pos", "line", signature.alias("signature"))
+
+
+def _signing_words() -> Column:
+    """The distinct words that sign a line: the dozen with the smallest hashes.
+
+    A change elsewhere in a longer line then leaves its SimHash as it is.
+    """
+    return F.slice(F.sort_array(F.array_distinct("words")), 1, SIGNED_WORDS)
 
 
 def _block_pairs(signature: str) -> Column:
@@ -104,30 +110,41 @@ def _block_pairs(signature: str) -> Column:
 
 def _similar_lines(documents: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between different lines of nearly the same wording."""
-    keyed = lines.where("signature is not null").select("line", F.explode(_block_pairs("signature")).alias("block"))
-    shared = saved(keyed.groupBy("block").count().where("count > 1").select("block"), "shared-blocks")
-    members = saved(keyed.join(broadcast_if_small(shared), "block"), "line-blocks")
-    texts = saved(_line_texts(documents, lines, members.select("line").distinct()), "line-texts")
-
-    links = None
-    while True:
-        leaders = members.groupBy("block").agg(F.min("line").alias("leader"), F.count("*").alias("n"))
-        pairs = members.join(leaders.where("n > 1").drop("n"), "block").where("line != leader")
-        compared = (
-            pairs.select("line", "leader")
-            .distinct()
-            .join(texts, "line")
-            .join(texts.select(F.col("line").alias("leader"), F.col("text").alias("other")), "leader")
-            .select("line", "leader", _alike("text", "other", similarity).alias("alike"))
-        )
-        compared = saved(compared, "compared-lines")
-        found = compared.where("alike").select(F.col("line").alias("a"), F.col("leader").alias("b"))
-        links = found if links is None else links.unionAll(found)
-        if compared.where("not alike").isEmpty():
-            return links
-        members = saved(
-            pairs.join(compared.where("not alike"), ["line", "leader"]).select("line", "block"), "line-blocks"
-        )
+    signed = lines.groupBy("signature").agg(F.min("line").alias("leader"), F.count("*").alias("lines"))
+    signed = saved(signed, "line-signatures")
+    keyed = signed.select("signature", "leader", F.explode(_block_pairs("signature")).alias("block"))
+    other = keyed.toDF("other_signature", "other", "block")
+    differing = F.bit_count(F.col("signature").bitwiseXOR(F.col("other_signature")))
+    near = (
+        keyed.join(other, "block")
+        .where((F.col("signature") < F.col("other_signature")) & (differing <= MOST_DIFFERING_BITS))
+        .select(F.col("leader").alias("a"), F.col("other").alias("b"))
+        .distinct()
+    )
+    near = saved(near, "near-signatures")
+    crowded = signed.where("lines > 1").select("signature")
+    members = saved(lines.join(crowded, "signature").select("line", "signature"), "line-groups")
+    wanted = members.select("line").unionAll(near.select("a")).unionAll(near.select("b")).distinct()
+    texts = saved(_line_texts(documents, lines, wanted), "line-texts")
+
+    links = saved(_compared(near, texts, similarity).where("alike").select("a", "b"), "line-links")
+    while not members.isEmpty():
+        leaders = members.groupBy("signature").agg(F.min("line").alias("b"))
+        pairs = members.join(leaders, "signature").where("line != b").withColumnRenamed("line", "a")
+        compared = saved(_compared(pairs, texts, similarity), "compared-lines")
+        links = links.unionAll(compared.where("alike").select("a", "b"))
+        members = compared.where("not alike").select(F.col("a").alias("line"), "signature")
+    return links
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``pairs`` of lines a and b with a flag for nearly the same wording."""
+    return (
+        pairs.join(texts.toDF("a", "_text"), "a")
+        .join(texts.toDF("b", "_other"), "b")
+        .withColumn("alike", _alike("_text", "_other", similarity))
+        .drop("_text", "_other")
+    )
 
 
 def _alike(a: str, b: str, similarity: float) -> Column:
