@@ -4,7 +4,7 @@ Each line gets a SimHash of its words. Lines of one SimHash are compared with
 the first of them by edit distance, and those unlike it form the next round
 with a first line of their own, so a family of variants costs as many
 comparisons as it has lines. What then stands for each SimHash is joined on
-pairs of its blocks, which brings together all that differ in up to two bits.
+pairs of its three blocks, which brings together all that differ in one bit.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ from blotter.operators.joins import broadcast_if_small
 # Three counters side by side in one long: bits s, s + 21 and s + 42 of a word's hash.
 LANE_BITS = 21
 LANES = sum(1 << (LANE_BITS * k) for k in range(3))
-BLOCK_BITS = (16, 16, 16, 15)
-MOST_DIFFERING_BITS = 2  # of four blocks, two are then equal
+BLOCKS = 3  # each as wide as a counter; one differing bit leaves two of them equal
 SIGNED_WORDS = 12
 
 
@@ -38,8 +37,8 @@ def drop_repeated_lines(
 
     Returns the same rows and columns plus a last one, ``dropped_lines``. Lines
     are compared in lower case without punctuation. They are linked when those
-    forms are equal, or when their SimHashes differ in two bits at most and
-    their edit similarity is at least ``similarity``. Of each linked group the occurrence with the smallest id and
+    forms are equal, or when their SimHashes differ in one bit at most and
+    at least ``similarity`` of their words stay in an edit from one to the other. Of each linked group the occurrence with the smallest id and
     line number stays. Lines under ``min_words`` words are left alone: headings
     and list marks repeat naturally. A NULL text or id keeps its row unchanged,
     and rows that repeat an id are treated alike.
@@ -54,7 +53,8 @@ def drop_repeated_lines(
     dropped = saved(_repeats(places, lines, links), "repeated-lines").withColumnRenamed("doc", "_doc")
 
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_dropped", i))
-    joined = documents.join(dropped, F.col(doc_id) == F.col("_doc"), "left")
+    # The list of drops grows with the corpus, so it is never sent to every executor.
+    joined = documents.join(dropped.hint("merge"), F.col(doc_id) == F.col("_doc"), "left")
     return joined.select(
         *(
             F.when(F.col("_dropped").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c)
@@ -97,14 +97,13 @@ def _signing_words() -> Column:
 
 
 def _block_pairs(signature: str) -> Column:
-    """A key for each pair of the signature's blocks."""
-    blocks, at = [], 0
-    for bits in BLOCK_BITS:
-        blocks.append(F.shiftrightunsigned(signature, at).bitwiseAND(F.lit((1 << bits) - 1)))
-        at += bits
-    pairs = combinations(range(len(blocks)), 2)
+    """A key for each pair of the signature's blocks: the signature without the third."""
+    block = (1 << LANE_BITS) - 1
     return F.array(
-        *(F.lit(n << 32) + F.shiftleft(blocks[i], 16) + blocks[j] for n, (i, j) in enumerate(pairs))
+        *(
+            F.xxhash64(F.lit(k), F.col(signature).bitwiseAND(F.lit(~(block << (LANE_BITS * k)))))
+            for k in range(BLOCKS)
+        )
     )
 
 
@@ -112,13 +111,14 @@ def _similar_lines(documents: DataFrame, lines: DataFrame, similarity: float) ->
     """Links (a, b) between different lines of nearly the same wording."""
     signed = lines.groupBy("signature").agg(F.min("line").alias("leader"), F.count("*").alias("lines"))
     signed = saved(signed, "line-signatures")
-    keyed = signed.select("signature", "leader", F.explode(_block_pairs("signature")).alias("block"))
-    other = keyed.toDF("other_signature", "other", "block")
-    differing = F.bit_count(F.col("signature").bitwiseXOR(F.col("other_signature")))
+    keyed = signed.select("signature", F.explode(_block_pairs("signature")).alias("block"))
+    differing = F.bit_count(F.col("signature").bitwiseXOR(F.col("other")))
     near = (
-        keyed.join(other, "block")
-        .where((F.col("signature") < F.col("other_signature")) & (differing <= MOST_DIFFERING_BITS))
-        .select(F.col("leader").alias("a"), F.col("other").alias("b"))
+        keyed.join(keyed.toDF("other", "block"), "block")
+        .where((F.col("signature") < F.col("other")) & (differing == 1))
+        .join(signed.select("signature", F.col("leader").alias("a")), "signature")
+        .join(signed.select(F.col("signature").alias("other"), F.col("leader").alias("b")), "other")
+        .select("a", "b")
         .distinct()
     )
     near = saved(near, "near-signatures")
@@ -155,13 +155,19 @@ def _alike(a: str, b: str, similarity: float) -> Column:
     return F.when(near, F.call_function("levenshtein", F.col(a), F.col(b), allowed) >= 0).otherwise(False)
 
 
+def _symbols(text: Column) -> Column:
+    """The words as a string with one character for each, so that edits count in words."""
+    spelled = F.transform(words(text), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD000)) + 1), 4, "0"))
+    return F.decode(F.unhex(F.array_join(spelled, "")), "UTF-16BE")
+
+
 def _line_texts(documents: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """The compared form of the wanted lines, read where each occurs first."""
     at = lines.join(wanted, "line", "left_semi").select("first.doc", F.struct("first.pos", "line").alias("at"))
     by_doc = saved(at.groupBy("doc").agg(F.collect_list("at").alias("at")), "wanted-lines")
     split = documents.join(broadcast_if_small(by_doc), "doc").withColumn("lines", F.split("text", "\n"))
     found = split.select(F.explode("at").alias("at"), "lines").select(
-        "at.line", F.array_join(words(F.get("lines", F.col("at.pos"))), " ").alias("text")
+        "at.line", _symbols(F.get("lines", F.col("at.pos"))).alias("text")
     )
     return found.dropDuplicates(["line"])
 

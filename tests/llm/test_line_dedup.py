@@ -44,7 +44,7 @@ def test_slightly_changed_lines_go_and_others_stay(spark):
     rows = [
         (1, f"{LONG}\nan own line of the first text", None),
         (2, f"another line entirely here\n{LONG.upper()}!!", None),
-        (3, LONG[:200] + "x" + LONG[200:], None),
+        (3, LONG.replace(" ", ", "), None),
         (4, " ".join(reversed(LONG.split())), None),
         (5, None, None), (6, "", None), (7, "short one\nshort one", None), (None, LONG, None),
         (8, "Say it again, Sam.\nsay it AGAIN sam\n\n", None),
@@ -55,6 +55,14 @@ def test_slightly_changed_lines_go_and_others_stay(spark):
     assert (8, "Say it again, Sam.\n\n") in got
 
 
+def test_most_lines_with_one_changed_word_go(spark):
+    parts = LONG.split()
+    changed = [" ".join([*parts[:i], "changed", *parts[i + 1 :]]) for i in range(len(parts))]
+    got, _ = kept(spark, [(i, line, None) for i, line in enumerate([LONG, *changed])])
+    assert (0, LONG) in got
+    assert sum(text == "" for _, text in got) >= 0.75 * len(changed)
+
+
 def test_repeated_rows_and_empty_tables(spark):
     got, _ = kept(spark, [(1, "one two three four", None)] * 3)
     assert got == [(1, "one two three four")] * 3
