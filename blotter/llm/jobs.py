@@ -10,6 +10,7 @@ from blotter.llm.decontamination import contained_items
 from blotter.llm.embedding_links import link_embeddings
 from blotter.llm.licences import scan_licences
 from blotter.llm.line_dedup import drop_repeated_lines
+from blotter.llm.near_documents import near_copies
 from blotter.llm.sharding import shuffle_into_shards
 from blotter.llm.url_rules import PAGE_RULES, judge_urls, site_rule
 
@@ -43,6 +44,13 @@ def filter_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(pages, SITE_RULES + PAGE_RULES).select("page_id", "judged.*")
 
 
+def near_copy_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-copies of every document, and which one of it to keep."""
+    return near_copies(read_table(spark, tables_dir, "documents")).select(
+        F.col("id").alias("doc_id"), F.col("component").alias("component_id"), "kept"
+    )
+
+
 def near_copy_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups among embeddings of one label that point almost the same way."""
     return link_embeddings(read_table(spark, tables_dir, "embeddings")).select(
