@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.llm.common import read_table
 from blotter.llm.decontamination import contained_items
 from blotter.llm.embedding_links import link_embeddings
+from blotter.llm.fluency import fluent_documents
 from blotter.llm.licences import scan_licences
 from blotter.llm.line_dedup import drop_repeated_lines
 from blotter.llm.near_documents import near_copies
@@ -44,6 +45,17 @@ def filter_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(pages, SITE_RULES + PAGE_RULES).select("page_id", "judged.*")
 
 
+def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that people marked as good and harmless."""
+    return read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that read like trusted text, with their perplexity and its limit."""
+    documents = read_table(spark, tables_dir, "documents")
+    return fluent_documents(documents, trusted_ids(spark, tables_dir)).withColumnRenamed("id", "doc_id")
+
+
 def near_copy_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-copies of every document, and which one of it to keep."""
     return near_copies(read_table(spark, tables_dir, "documents")).select(
