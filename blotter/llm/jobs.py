@@ -11,6 +11,7 @@ from blotter.llm.embedding_links import link_embeddings
 from blotter.llm.fluency import fluent_documents
 from blotter.llm.licences import scan_licences
 from blotter.llm.line_dedup import drop_repeated_lines
+from blotter.llm.merge_dropout import default_vocabulary, encode_with_dropout
 from blotter.llm.near_documents import near_copies
 from blotter.llm.sharding import shuffle_into_shards
 from blotter.llm.url_rules import PAGE_RULES, judge_urls, site_rule
@@ -45,6 +46,12 @@ def filter_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(pages, SITE_RULES + PAGE_RULES).select("page_id", "judged.*")
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subword numbers of every document with a tenth of the merges skipped."""
+    documents = read_table(spark, tables_dir, "documents")
+    return encode_with_dropout(documents, default_vocabulary()).withColumnRenamed("id", "doc_id")
+
+
 def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that people marked as good and harmless."""
     return read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
