@@ -1,9 +1,8 @@
 """Removes lines that repeat across a corpus, also when slightly changed.
 
 Each line gets a SimHash of its words. Lines of one SimHash are compared with
-the first of them by edit distance, and those unlike it form the next round
-with a first line of their own, so a family of variants costs as many
-comparisons as it has lines. What then stands for each SimHash is joined on
+the first of them by edit distance, which joins a family of variants in as many
+comparisons as it has lines; the few unlike it are compared among themselves. What then stands for each SimHash is joined on
 pairs of its three blocks, which brings together all that differ in one bit.
 """
 
@@ -128,13 +127,15 @@ def _similar_lines(documents: DataFrame, lines: DataFrame, similarity: float) ->
     texts = saved(_line_texts(documents, lines, wanted), "line-texts")
 
     links = saved(_compared(near, texts, similarity).where("alike").select("a", "b"), "line-links")
-    while not members.isEmpty():
-        leaders = members.groupBy("signature").agg(F.min("line").alias("b"))
-        pairs = members.join(leaders, "signature").where("line != b").withColumnRenamed("line", "a")
-        compared = saved(_compared(pairs, texts, similarity), "compared-lines")
-        links = links.unionAll(compared.where("alike").select("a", "b"))
-        members = compared.where("not alike").select(F.col("a").alias("line"), "signature")
-    return links
+    leaders = members.groupBy("signature").agg(F.min("line").alias("b"))
+    pairs = members.join(leaders, "signature").where("line != b").withColumnRenamed("line", "a")
+    compared = saved(_compared(pairs, texts, similarity), "compared-lines")
+    rest = compared.where("not alike").select("signature", "a")
+    among = rest.join(rest.toDF("signature", "b"), "signature").where("a > b")
+    among = _compared(among, texts, similarity)
+    return links.unionAll(compared.where("alike").select("a", "b")).unionAll(
+        among.where("alike").select("a", "b")
+    )
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
