@@ -33,3 +33,23 @@ def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFram
 def text_hash(*columns: Column | str) -> tuple[Column, Column]:
     """A 128-bit hash of the columns as two longs, for exact-equality keys."""
     return F.xxhash64(*columns), F.xxhash64(F.lit(7919), *columns)
+
+
+def chunk_pairs(members: DataFrame, group: list[str], id_col: str, chunk: int) -> DataFrame:
+    """Lets all members of a group meet in pairs without meeting in one task.
+
+    Groups of more than ``chunk`` rows are cut into chunks, and each pair of
+    chunks becomes a cell of its own. Adds ``own``, the row's chunk, and
+    ``low`` and ``high``, the two chunks of the cell; in a cell of different
+    chunks only pairs across them are still to be compared.
+    """
+    crowded = members.groupBy(*group).agg(F.count("*").alias("_n")).where(F.col("_n") > chunk)
+    chunks = F.coalesce(F.ceil(F.col("_n") / chunk), F.lit(1)).cast("int")
+    cut = members.join(crowded, group, "left").withColumn("_chunks", chunks)
+    cut = cut.withColumn("own", F.pmod(F.xxhash64(id_col), F.col("_chunks")).cast("int"))
+    met = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
+    return (
+        met.withColumn("low", F.least("own", "_other"))
+        .withColumn("high", F.greatest("own", "_other"))
+        .drop("_n", "_chunks", "_other")
+    )

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import saved, text_hash
+from blotter.llm.common import chunk_pairs, saved, text_hash
 from blotter.llm.graph import connected_components
 
 ROWS_PER_TASK_GROUP = 20_000
@@ -187,17 +187,7 @@ def _compare_in_caps(placed: DataFrame, codes: CapCodes, cosine: float, chunk: i
     of chunks is compared on its own, so no task holds a crowded cap.
     """
     members = placed.select("kind", "id", "copies", "vector", F.explode("caps").alias("cap"))
-    crowded = members.groupBy("kind", "cap").count().where(F.col("count") > chunk)
-    chunks = F.coalesce(F.ceil(F.col("count") / chunk), F.lit(1)).cast("int")
-    members = members.join(crowded, ["kind", "cap"], "left").withColumn("chunks", chunks)
-    members = members.withColumn("own", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
-    cells = members.select(
-        "kind", "cap", "id", "copies", "vector", "own",
-        F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"),
-    ).select(
-        "kind", "cap", "id", "copies", "vector", "own",
-        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-    )
+    cells = chunk_pairs(members, ["kind", "cap"], "id", chunk)
     rows = placed.select(F.sum(F.size("caps"))).first()[0] or 0
     groups = max(24, math.ceil(rows / ROWS_PER_TASK_GROUP))
     slot = F.pmod(F.xxhash64("kind", "cap", "low", "high"), F.lit(groups)).alias("slot")
