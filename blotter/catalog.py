@@ -388,13 +388,15 @@ def assign_incident_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_crime_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine rule-breaking raw rows and return the per-rule counts."""
+    """Quarantine rule-breaking raw rows, save the others, and return the per-rule counts."""
     t = Tables(spark, tables_dir)
-    _, counts = quality.quarantine_invalid(
+    valid, counts = quality.quarantine_invalid(
         spark,
         {"hist": t.hist(), "recent": t.recent()},
         fresh_path(spark, "quarantine", "crime_extracts"),
     )
+    for extract, rows in valid.items():
+        write_parquet(rows, fresh_path(spark, "valid", extract))
     return counts
 
 

@@ -54,9 +54,9 @@ def descent_label(code: Column | str = "vict_descent") -> Column:
 def is_firearm(weapon_code: Column | str = "weapon_used_cd") -> Column:
     """True for weapon codes 100 to 199, false otherwise, including NULL.
 
-    A range on the integer code is pushed down to Parquet, unlike a LIKE on
-    its text form.
+    Written as a NULL check and a range on the integer code, which both reach
+    the Parquet scan when used as a filter.
     """
     lo, hi = FIREARM_CODE_RANGE
     c = _col(weapon_code)
-    return F.coalesce(c.between(lo, hi), F.lit(False))
+    return c.isNotNull() & c.between(lo, hi)

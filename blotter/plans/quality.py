@@ -95,7 +95,8 @@ def quarantine_invalid(
         bad = bad.unionByName(f)
     write_parquet(bad.where(F.size("violations") > 0), quarantine_path, partition_by=["extract"])
     valid = {label: split_valid(df)[0] for label, df in extracts.items()}
-    quarantined = spark.read.parquet(quarantine_path)
+    # With no bad row there is no file to take the schema from.
+    quarantined = spark.read.schema(bad.schema).parquet(quarantine_path)
     found = (
         quarantined.select("extract", F.explode("violations").alias("rule"))
         .groupBy("extract", "rule")

@@ -28,7 +28,7 @@ def read_extract(spark: SparkSession, path: str | list[str], fmt: str = "parquet
     if fmt == "parquet":
         return reader.parquet(*([path] if isinstance(path, str) else path))
     if fmt == "csv":
-        return reader.options(header=True, mode="PERMISSIVE").csv(path)
+        return reader.options(header=True, multiLine=True, escape='"').csv(path)
     raise ValueError(f"unsupported extract format: {fmt}")
 
 

@@ -49,4 +49,4 @@ def write_text_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files written by these sinks with a declared schema."""
-    return spark.read.schema(schema).options(header=True, **_CSV_TEXT_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(header=True, multiLine=True, **_CSV_TEXT_OPTIONS).csv(path)
