@@ -11,6 +11,7 @@ short list per block, not one row per character.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from blotter.operators.joins import broadcast_if_small
 
 ORDER = 4
 LETTER_BITS = 64 // ORDER  # characters beyond the basic plane share codes
+LEAST_UNSEEN = 6  # trusted documents that tell the spread of a language
 
 
 def fluent_documents(
@@ -38,10 +40,12 @@ def fluent_documents(
     ``trusted`` holds the ids of the trusted documents in its first column.
     Returns ``id``, ``lang``, ``perplexity`` per character and ``limit``, the
     ``quantile`` for that language of trusted documents that the model has not
-    seen: every fifth one is kept from it. Languages without any, NULL among
-    them, take the quantile of all. Documents without text have no
-    perplexity and are left out, and without trusted text all are. Expects a
-    table read from files: a block is one piece of a file.
+    seen: every fifth one is kept from it. Where they are too few to show the
+    quantile, their spread tells how far it may lie. Languages with under
+    ``LEAST_UNSEEN`` of them, and documents of no language, are not judged:
+    they stay, with a NULL limit. Documents without text have no perplexity and
+    are left out, and without trusted text all are. Expects a table read from
+    files: a block is one piece of a file.
     """
     marks = trusted.select(F.col(trusted.columns[0]).alias("id")).distinct()
     marks = marks.withColumn("counted", F.pmod(F.xxhash64("id"), F.lit(5)) > 0)
@@ -64,18 +68,37 @@ def fluent_documents(
         .applyInPandas(lambda left, right: _score(left, right), "id long, lang string, perplexity double")
     )
     scored = saved(scored, "perplexities")
-    of_trusted = scored.join(marks.where("not counted"), "id", "left_semi")
-    limit = F.percentile_approx("perplexity", quantile, 10_000)
-    limits = of_trusted.groupBy("lang").agg(limit.alias("own"))
+    of_trusted = scored.join(marks, "id")
+    limits = of_trusted.where("not counted").groupBy("lang").agg(_limit(quantile).alias("limit"))
     return (
         scored.join(limits, "lang", "left")
-        .join(F.broadcast(of_trusted.agg(limit.alias("overall"))))  # one row
-        .withColumn("limit", F.coalesce("own", "overall"))
-        .where("perplexity <= limit")
+        .join(F.broadcast(of_trusted.agg(F.count("*").alias("trusted"))))  # one row
+        .where("trusted > 0 and (limit is null or perplexity <= limit)")
         .select("id", "lang", "perplexity", "limit")
     )
 
 
+def _limit(quantile: float) -> Column:
+    """The perplexity that a share ``quantile`` of such documents stays within.
+
+    The largest of n values is exceeded by one in n + 1 further documents. Few
+    values therefore give way to the bound for one more draw from a normal
+    distribution, in logarithms, if that is higher; its Student quantile is
+    expanded in powers of 1 / (n - 1).
+    """
+    n, logs = F.count("*"), F.log("perplexity")
+    z, free = NormalDist().inv_cdf(quantile), F.greatest(n - 1, F.lit(1))
+    student = (
+        F.lit(z)
+        + (z**3 + z) / (4 * free)
+        + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * free**2)
+        + (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / (384 * free**3)
+    )
+    bound = F.exp(F.avg(logs) + student * F.stddev_samp(logs) * F.sqrt(1 + 1 / n))
+    seen = F.percentile_approx("perplexity", quantile, 10_000)
+    return F.when(n * (1 - quantile) >= 1, seen).when(n >= LEAST_UNSEEN, F.greatest(seen, bound))
+
+
 def _grams(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram ending at each character, and where each text starts."""
     start = "\n" * (ORDER - 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -78,3 +79,19 @@ def test_odd_rows_and_empty_tables(spark):
     assert not {r.id for r in fluent_documents(frame, trusted).collect()} & {51, 52, 53}
     assert fluent_documents(frame, trusted.limit(0)).isEmpty()
     assert fluent_documents(frame.limit(0), trusted).isEmpty()
+
+
+def test_languages_with_few_or_no_trusted_texts_stay(spark):
+    rng = random.Random(3)
+
+    def text(letters):
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(rng.randrange(5, 60)))
+
+    letters = {"en": "abcdefgh", "el": "αβγδεζηθ", "ru": "абвгдежз"}
+    rows = [(i, text(letters[lang]), lang) for i, lang in enumerate(["en"] * 200 + ["el"] * 50 + ["ru"] * 50)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for greek in (200, 201):  # the model counts the first and leaves out the second
+        trusted = spark.createDataFrame([(i,) for i in [*range(150), greek]], "doc_id long")
+        kept = {r.id: r.limit for r in fluent_documents(frame, trusted).collect()}
+        assert all(i in kept and kept[i] is None for i in range(200, 300))
+        assert sum(i in kept for i in range(200)) >= 195
