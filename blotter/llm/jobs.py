@@ -86,16 +86,13 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A shard and a place in it for every document, as a uniform random shuffle.
 
-    Moves the size and a checksum of each text instead of the text itself.
+    The documents move as a whole; of each arrived text its size and checksum are shown.
     """
-    text = F.coalesce("text", F.lit(""))
-    documents = read_table(spark, tables_dir, "documents").select(
-        "doc_id",
+    text = F.coalesce("row.text", F.lit(""))
+    return shuffle_into_shards(read_table(spark, tables_dir, "documents"), "doc_id", TRAINING_SHARDS).select(
+        "row.doc_id",
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-    )
-    return shuffle_into_shards(documents, "doc_id", TRAINING_SHARDS).select(
-        "row.*",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -59,6 +60,23 @@ def test_shards_are_exact_gapless_and_repeatable(spark):
     assert all(sorted(g) == list(range(len(g))) for _, g in a.groupby("shard")["slot"])
 
 
+def test_whole_documents_are_shuffled(spark, odd_dir, monkeypatch):
+    given = []
+
+    def shuffle(rows, *options):
+        given.append(rows)
+        return shuffle_into_shards(rows, *options)
+
+    monkeypatch.setattr(jobs, "shuffle_into_shards", shuffle)
+    out = jobs.shard_documents(spark, odd_dir).toPandas()
+    documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    assert given[0].columns == documents.columns
+    texts = [(d, (t or "").encode()) for d, t in documents.select("doc_id", "text").collect()]
+    assert set(zip(out["doc_id"], out["size"], out["text_crc32"], strict=True)) == {
+        (d, len(t) + 16, zlib.crc32(t)) for d, t in texts
+    }
+
+
 def test_shards_of_an_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert shuffle_into_shards(frame, "doc_id", 3).isEmpty()
