@@ -1,11 +1,12 @@
-"""Subword encoding that varies from document to document, and its exact inverse.
+"""Subword encoding that varies from word to word, and its exact inverse.
 
 A merge-type vocabulary joins neighbouring pieces by rank. Skipping some of the
 candidates gives other valid segmentations of the same word, which makes a
 model trained on them sturdier. Whether a candidate is skipped follows from a
-keyed hash of the word and its place in it, so a task that runs again gives
-the same pieces. All different words of a batch are merged at once, each round
-applying the best-ranked candidate of every word.
+keyed hash of the document's id and the word's place in it, so a task that runs
+again gives the same pieces. All different words of a batch are merged at once
+without skips, each round applying the best-ranked candidate of every word. A
+word is merged anew only where it skips one of the merges so applied.
 """
 
 from __future__ import annotations
@@ -79,26 +80,25 @@ def encode_with_dropout(
     text: str = "text",
     dropout: float = 0.1,
     seed: int = 0,
-    variants: int = 4,
 ) -> DataFrame:
     """Piece numbers per document, with each candidate merge skipped at rate ``dropout``.
 
-    Returns ``id``, ``ids`` and ``lossless`` (decoding gives the text back). A
-    document draws one of ``variants`` keys by its id; each key segments a word
-    in its own way. A NULL text has NULL ids, an empty one has none. Characters
+    Returns ``id``, ``ids`` and ``lossless`` (decoding gives the text back). Each
+    word draws its skips anew wherever it occurs; rows that repeat an id and a
+    text are encoded alike. A NULL text has NULL ids, an empty one has none. Characters
     without a piece, and the space mark itself, are spelled in bytes.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    variant = F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(variants))
-    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), variant.alias("variant"))
+    key = F.xxhash64(F.col(doc_id), F.lit(seed))
+    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), key.alias("key"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = MergeEncoder(shared.value, dropout, seed)
+        encoder = MergeEncoder(shared.value, dropout)
         for batch in batches:
             for part in text_chunks(batch):
                 given = part["text"].notna().to_numpy()
                 texts = part["text"].where(given, "").tolist()
-                ids, starts = encoder.encode(texts, part["variant"].to_numpy())
+                ids, starts = encoder.encode(texts, part["key"].to_numpy())
                 back = encoder.decode(ids, starts)
                 lists = np.split(ids.astype(np.int32), starts[1:])
                 yield pd.DataFrame(
@@ -119,7 +119,7 @@ def decode_documents(encoded: DataFrame, vocabulary: MergeVocabulary, ids: str =
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = MergeEncoder(shared.value, 0, 0)
+        decoder = MergeEncoder(shared.value, 0)
         for lists in batches:
             given = [x for x in lists if x is not None]
             starts = np.cumsum([0, *map(len, given)])[:-1]
@@ -133,34 +133,55 @@ def decode_documents(encoded: DataFrame, vocabulary: MergeVocabulary, ids: str =
 class MergeEncoder:
     """Encodes and decodes many texts at once with one vocabulary."""
 
-    def __init__(self, vocabulary: MergeVocabulary, dropout: float, seed: int):
+    def __init__(self, vocabulary: MergeVocabulary, dropout: float):
         self.vocabulary = vocabulary
         self.pairs = pd.Index(vocabulary.pairs)
         self.limit = np.uint64(int(dropout * (1 << 32)))
-        self.seed = np.uint64(seed)
         self.lengths = np.array([len(s) for s in vocabulary.spelled])
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(vocabulary.spelled), dtype=np.uint8)
 
-    def encode(self, texts: list[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' piece numbers in a row, and where each text starts."""
+    def encode(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' piece numbers in a row, and where each text starts; each text has a key."""
         words = [WORD.findall(" " + t) if t else [] for t in texts]
         counts = np.array([len(w) for w in words], dtype=np.int64)
         if not counts.sum():
             return np.zeros(0, dtype=np.int64), np.zeros(len(texts), dtype=np.int64)
-        codes, names = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
-        several = int(variants.max()) + 1
-        order, kinds = pd.factorize(codes.astype(np.int64) * several + np.repeat(variants, counts))
-        pieces, starts = self._merge(names[kinds // several], kinds % several)
+        first_word = np.cumsum(counts) - counts
+        order, names = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
+        pieces, starts, merges = self._merge(names)
+        if self.limit:
+            place = np.arange(len(order)) - np.repeat(first_word, counts)
+            drawn = mix(mix(np.repeat(keys.astype(np.uint64), counts)) + place.astype(np.uint64))
+            again = self._skipping(order, drawn, merges, len(names))
+            if len(again):
+                varied, at, _ = self._merge(names[order[again]], drawn[again])
+                order[again] = len(names) + np.arange(len(again))
+                starts = np.concatenate([starts, at + len(pieces)])
+                pieces = np.concatenate([pieces, varied])
         lengths = np.diff(np.append(starts, len(pieces)))
         per_word = lengths[order]
         ids = pieces[_ranges(starts[order], per_word)]
         ends = np.concatenate([[0], np.cumsum(per_word)])
-        first_word = np.cumsum(counts) - counts
         return ids, ends[first_word]
 
-    def _merge(self, words: np.ndarray, variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of each word in a row, and where each word starts."""
+    def _skipping(self, order: np.ndarray, key: np.ndarray, merges: tuple, words: int) -> np.ndarray:
+        """Which of the words in ``order`` skip a merge that they undergo without skips."""
+        word, spot, merged = merges
+        counts = np.bincount(word, minlength=words)
+        at = _ranges((np.cumsum(counts) - counts)[order], counts[order])
+        which = np.repeat(np.arange(len(order)), counts[order])
+        return np.unique(which[self._skipped(key[which], spot[at], merged[at])])
+
+    def _skipped(self, key: np.ndarray, spot: np.ndarray, merged: np.ndarray) -> np.ndarray:
+        """Where both pieces begin and what they become fix the candidate."""
+        return mix(mix(key ^ spot) + merged.astype(np.uint64)) >> np.uint64(32) < self.limit
+
+    def _merge(self, words: np.ndarray, key: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """Pieces of each word in a row, where each word starts, and the merges by word.
+
+        Each word has a key that draws its skips; without keys nothing is skipped.
+        """
         table = self.vocabulary
         size = len(table.spelled)
         lengths = np.array([len(w) for w in words])
@@ -168,10 +189,7 @@ class MergeEncoder:
         word = np.repeat(np.arange(len(words)), lengths)
         piece = table.letters[points]
         begin = np.arange(len(points)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        # Every word has a key of its own spelling, so equal words agree in every task.
-        placed = mix((points.astype(np.uint64) << np.uint64(32)) | begin.astype(np.uint64))
-        spelled = np.add.reduceat(placed, np.cumsum(lengths) - lengths)
-        key = mix(spelled + self.seed * np.uint64(1000003) + variants.astype(np.uint64))
+        merges = []
         done = []
         while len(piece):
             rank, result = self._candidates(piece, word, begin, key)
@@ -184,12 +202,19 @@ class MergeEncoder:
             # In a run of equal pieces every other pair merges, from the left.
             run = np.arange(len(hit)) - np.maximum.accumulate(np.where(hit, -1, np.arange(len(hit))))
             hit &= run % 2 == 1
+            if key is None and self.limit:
+                left = np.nonzero(hit)[0]
+                merges.append((word[left], _spot(begin, left), result[left]))
             piece = np.where(hit, result, piece)
             stay = open_words & ~np.concatenate([[False], hit[:-1]])
             piece, word, begin = piece[stay], word[stay], begin[stay]
         word, begin, piece = (np.concatenate(x) for x in zip(*done, strict=True))
         order = np.argsort(word * np.int64(lengths.max() + 1) + begin)
-        return self._with_bytes(word[order], piece[order], size, len(words))
+        if merges:
+            merges = [np.concatenate(x) for x in zip(*merges, strict=True)]
+            by_word = np.argsort(merges[0], kind="stable")
+            merges = [x[by_word] for x in merges]
+        return *self._with_bytes(word[order], piece[order], size, len(words)), tuple(merges)
 
     def _candidates(self, piece, word, begin, key) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of merging each piece with the next; skipped ones have no rank."""
@@ -197,11 +222,8 @@ class MergeEncoder:
         next_to = np.nonzero(word[:-1] == word[1:])[0]
         found = self.pairs.get_indexer((piece[next_to] << PAIR_BITS) | piece[next_to + 1])
         next_to, found = next_to[found >= 0], found[found >= 0]
-        if self.limit:
-            spot = (begin[next_to].astype(np.uint64) << np.uint64(32)) | begin[next_to + 1].astype(np.uint64)
-            # Where both begin and what they become fix the candidate.
-            chance = mix(mix(key[word[next_to]] ^ spot) + self.vocabulary.merged[found].astype(np.uint64))
-            taken = chance >> np.uint64(32) >= self.limit
+        if key is not None:
+            taken = ~self._skipped(key[word[next_to]], _spot(begin, next_to), self.vocabulary.merged[found])
             next_to, found = next_to[taken], found[taken]
         rank[next_to], result[next_to] = self.vocabulary.ranks[found], self.vocabulary.merged[found]
         return rank, result
@@ -231,6 +253,11 @@ class MergeEncoder:
         return [data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def _spot(begin: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Where the pieces ``left`` and those after them begin in their words, as one number."""
+    return (begin[left].astype(np.uint64) << np.uint64(32)) | begin[left + 1].astype(np.uint64)
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of several ranges in a row."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import sentencepiece
 
-from blotter.llm.merge_dropout import decode_documents, default_vocabulary, encode_with_dropout
+from blotter.llm.merge_dropout import MergeEncoder, decode_documents, default_vocabulary, encode_with_dropout
 from blotter.llm.quotations import link_quotations
+from blotter.llm.word_arrays import mix
 
 
 def test_encoding_without_dropout_equals_the_library_and_decodes(spark, odd_dir):
@@ -33,11 +35,25 @@ def test_dropout_varies_repeats_and_stays_lossless(spark):
     first = {r.id: tuple(r.ids) for r in once.collect()}
     again = encode_with_dropout(frame.repartition(7), vocabulary, dropout=0.2, seed=3)
     assert first == {r.id: tuple(r.ids) for r in again.collect()}
-    assert len(set(first.values())) == 4
+    assert len(set(first.values())) == 40
     assert {r.text for r in decode_documents(once, vocabulary).collect()} == {text}
     assert encode_with_dropout(frame.limit(0), vocabulary).isEmpty()
 
 
+def test_each_occurrence_of_a_word_draws_its_own_skips():
+    encoder = MergeEncoder(default_vocabulary(), 0.1)
+    words = ["extraordinary", "segmentation", "aaaaaaaaa", "of"] * 500
+    ids, _ = encoder.encode([" ".join(words)], np.array([5]))
+    ends = np.cumsum(encoder.lengths[ids])
+    cuts = np.searchsorted(ends, np.cumsum([len(w) + 1 for w in words]), side="left") + 1
+    found = [tuple(x) for x in np.split(ids, cuts[:-1])]
+    assert len(set(found[::4])) > 20
+    # Merging every occurrence with its own key gives the same pieces.
+    key = mix(mix(np.full(len(words), 5, dtype=np.uint64)) + np.arange(len(words), dtype=np.uint64))
+    whole, starts, _ = encoder._merge(np.array([" " + w for w in words], dtype=object), key)
+    assert found == [tuple(x) for x in np.split(whole, starts[1:])]
+
+
 def test_conversations_are_rebuilt_from_quotes(spark):
     # Messages made up for this test.
     rows = [
