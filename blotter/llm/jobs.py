@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,10 @@ from blotter.llm.fluency import fluent_documents
 from blotter.llm.licences import scan_licences
 from blotter.llm.line_dedup import drop_repeated_lines
 from blotter.llm.merge_dropout import default_vocabulary, encode_with_dropout
+from blotter.llm.merkle_manifest import build_manifest, fold_proof, prove_rows, row_digest
 from blotter.llm.near_documents import near_copies
 from blotter.llm.sharding import shuffle_into_shards
+from blotter.llm.token_records import read_token_records, write_token_records
 from blotter.llm.url_rules import PAGE_RULES, judge_urls, site_rule
 
 # Sites whose pages are wanted or unwanted; the longest fitting rule decides.
@@ -26,6 +31,7 @@ SITE_RULES = [
 ]
 
 TRAINING_SHARDS = 40
+END_OF_DOCUMENT = 2  # the token that closes each document
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +104,46 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place and checksum in the token stream, as read back from its record files."""
+    documents = read_table(spark, tables_dir, "documents")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    records = read_token_records(write_token_records(documents, vocabulary, END_OF_DOCUMENT))
+    return records.select(
+        F.col("id").alias("doc_id"),
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def proved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's proof of belonging to the dataset, tried out on partly altered texts.
+
+    For about a fifth of the documents the proof is checked against the text in
+    lower case, so it fails wherever that changes the text.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    hashed = documents.select(
+        "source",
+        "doc_id",
+        row_digest(*fields, "text").alias("leaf"),
+        F.when(altered, row_digest(*fields, lowered)).alias("altered_leaf"),
+    )
+    manifest = build_manifest(hashed, group="source", order="doc_id", digest="leaf")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    folded = fold_proof(F.coalesce("row.altered_leaf", "digest"), "proof")
+    return prove_rows(manifest).select(
+        F.col("id").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        F.col("group_root").alias("subroot"),
+        F.lit(manifest.root).alias("root"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        folded.alias("folded_root"),
+        (folded == F.lit(manifest.root)).alias("verified"),
+    )
