@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,25 +118,23 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def proved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's proof of belonging to the dataset, tried out on partly altered texts.
+def verify_documents(documents: DataFrame, presented: str) -> DataFrame:
+    """Proves every document's place in the dataset with the text in column ``presented``.
 
-    For about a fifth of the documents the proof is checked against the text in
-    lower case, so it fails wherever that changes the text.
+    The proofs are those of the documents as they are, so they fail where
+    ``presented`` differs from ``text``.
     """
-    documents = read_table(spark, tables_dir, "documents")
-    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     fields = ["doc_id", "source", "lang", "n_chars"]
+    differs = ~F.col(presented).eqNullSafe(F.col("text"))
     hashed = documents.select(
         "source",
         "doc_id",
         row_digest(*fields, "text").alias("leaf"),
-        F.when(altered, row_digest(*fields, lowered)).alias("altered_leaf"),
+        F.when(differs, row_digest(*fields, presented)).alias("presented_leaf"),
     )
     manifest = build_manifest(hashed, group="source", order="doc_id", digest="leaf")
     siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
-    folded = fold_proof(F.coalesce("row.altered_leaf", "digest"), "proof")
+    folded = fold_proof(F.coalesce("row.presented_leaf", "digest"), "proof")
     return prove_rows(manifest).select(
         F.col("id").alias("doc_id"),
         F.col("digest").alias("leaf"),

@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from blotter.llm.checksums import crc32c, masked
 from blotter.llm.common import saved
 from blotter.llm.ordered import with_earlier_total
-from blotter.llm.word_tokens import WordTokens
+from blotter.llm.word_tokens import word_tokens
 from blotter.session import fresh_path
 
 LENGTH = np.dtype([("length", "<u8"), ("check", "<u4")])
@@ -64,7 +64,7 @@ def write_token_records(
         files.create_dir(root, recursive=True)
         part = TaskContext.get().partitionId()
         name = f"{part:08d}-{uuid.uuid4().hex}.records"
-        encoder, offset, tokens = WordTokens(tokenizer), 0, 0
+        encoder, offset, tokens = word_tokens(tokenizer), 0, 0
         with files.open_output_stream(f"{root}/{name}") as out:
             for batch in batches:
                 for chunk in _slices(batch, pc.binary_length(batch["text"])):

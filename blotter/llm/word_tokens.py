@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -11,8 +12,8 @@ import pandas as pd
 # A space after a visible character always opens a new word for byte-level vocabularies.
 WORD_START = re.compile(r"(?<=[\w!-~])(?= )")
 ENDS_VISIBLY = re.compile(r"[\w!-~]\Z")
-MOST_WORDS = 500_000  # kept between batches
-JOINED_WORDS = 5_000
+MOST_WORDS = 1_000_000  # kept between batches, and between tasks of one Python process
+JOINED_WORDS = 50
 
 
 class WordTokens:
@@ -76,3 +77,9 @@ class WordTokens:
         self.ids = np.concatenate([self.ids, ids, more])
         self.ends = np.concatenate([self.ends, start + ends, start + len(ids) + np.cumsum(sizes)]).astype(np.int64)
         self.known |= {w: k for k, w in enumerate([*joined, *alone], start=len(self.known))}
+
+
+@lru_cache(1)
+def word_tokens(path: str) -> WordTokens:
+    """The encoder of this process; later tasks find the words of earlier ones encoded."""
+    return WordTokens(path)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm import jobs
 from blotter.llm.merkle_manifest import build_manifest, fold_proof, prove_rows
@@ -79,20 +79,19 @@ def test_repeated_rows_nulls_and_empty_tables(spark):
     assert nothing.root is None and prove_rows(nothing).isEmpty()
 
 
-def test_altered_documents_fail_their_proof(spark, odd_dir):
-    def leaf(row, text):
-        values = (row.doc_id, row.source, row.lang, row.n_chars, text)
+def test_documents_verify_with_their_own_text_only(spark, odd_dir):
+    def leaf(row):
+        values = (row.doc_id, row.source, row.lang, row.n_chars, row.text)
         return sha("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
 
-    docs = {r.doc_id: r for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
-    wanted = expected([(r.source, i, leaf(r, r.text)) for i, r in docs.items()])
-    got = jobs.proved_documents(spark, odd_dir).collect()
+    documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    # Every third text is replaced for this test.
+    presented = documents.withColumn("shown", F.expr("case when doc_id % 3 = 0 then 'other text' else text end"))
+    docs = {r.doc_id: r for r in documents.collect()}
+    wanted = expected([(r.source, i, leaf(r)) for i, r in docs.items()])
+    got = jobs.verify_documents(presented, "shown").collect()
     assert sorted(r.doc_id for r in got) == sorted(docs)
     for row in got:
-        doc = docs[row.doc_id]
-        group_root, root, siblings = wanted[doc.source, row.doc_id, leaf(doc, doc.text)]
+        group_root, root, siblings = wanted[docs[row.doc_id].source, row.doc_id, leaf(docs[row.doc_id])]
         assert (row.subroot, row.root, row.proof_sha256) == (group_root, root, sha(siblings))
-        lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in doc.text or "")
-        altered = zlib.crc32(str(row.doc_id).encode()) % 5 == 0 and doc.text is not None and lowered != doc.text
-        assert row.verified == (row.folded_root == root) == (not altered)
-    assert {r.verified for r in got} == {True, False}
+        assert row.verified == (row.folded_root == root) == (row.doc_id % 3 != 0)
