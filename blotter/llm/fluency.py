@@ -15,6 +15,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from blotter.operators.joins import broadcast_if_small
 ORDER = 4
 LETTER_BITS = 64 // ORDER  # characters beyond the basic plane share codes
 LEAST_UNSEEN = 6  # trusted documents that tell the spread of a language
+BLOCK_ROWS = 2_000  # documents scored together
 
 
 def fluent_documents(
@@ -40,17 +42,18 @@ def fluent_documents(
     ``trusted`` holds the ids of the trusted documents in its first column.
     Returns ``id``, ``lang``, ``perplexity`` per character and ``limit``, the
     ``quantile`` for that language of trusted documents that the model has not
-    seen: every fifth one is kept from it. Where they are too few to show the
-    quantile, their spread tells how far it may lie. Languages with under
+    seen: every fifth one is kept from it. Languages with under
     ``LEAST_UNSEEN`` of them, and documents of no language, are not judged:
-    they stay, with a NULL limit. Documents without text have no perplexity and
-    are left out, and without trusted text all are. Expects a table read from
-    files: a block is one piece of a file.
+    they stay, with a NULL limit, and so does everything without trusted text.
+    Documents without text have no perplexity and are left out. Rows that repeat
+    an id are scored each by itself. A block is a run of rows in one file, the
+    same however a cluster splits the files; tables not read from files are
+    written first.
     """
     marks = trusted.select(F.col(trusted.columns[0]).alias("id")).distinct()
     marks = marks.withColumn("counted", F.pmod(F.xxhash64("id"), F.lit(5)) > 0)
-    block = F.xxhash64(F.input_file_name(), F.expr("input_file_block_start()"))
-    texts = documents.select(
+    block = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / BLOCK_ROWS))
+    texts = _from_files(documents).select(
         block.alias("block"), F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")
     ).where("text != ''")
     marks = broadcast_if_small(saved(marks, "trusted-ids"))
@@ -72,19 +75,27 @@ def fluent_documents(
     limits = of_trusted.where("not counted").groupBy("lang").agg(_limit(quantile).alias("limit"))
     return (
         scored.join(limits, "lang", "left")
-        .join(F.broadcast(of_trusted.agg(F.count("*").alias("trusted"))))  # one row
-        .where("trusted > 0 and (limit is null or perplexity <= limit)")
+        .where("limit is null or perplexity <= limit")
         .select("id", "lang", "perplexity", "limit")
     )
 
 
+def _from_files(documents: DataFrame) -> DataFrame:
+    """``documents``, written and read back unless its rows already know their place in a file."""
+    try:
+        documents.select("_metadata.row_index")
+    except AnalysisException:
+        return saved(documents, "documents")
+    return documents
+
+
 def _limit(quantile: float) -> Column:
     """The perplexity that a share ``quantile`` of such documents stays within.
 
-    The largest of n values is exceeded by one in n + 1 further documents. Few
-    values therefore give way to the bound for one more draw from a normal
-    distribution, in logarithms, if that is higher; its Student quantile is
-    expanded in powers of 1 / (n - 1).
+    The larger of two estimates: the quantile of the values seen, and the bound
+    for one more draw from a normal distribution, in logarithms. Few values show
+    no far quantile, many show tails that are heavier than normal. The bound's
+    Student quantile is expanded in powers of 1 / (n - 1).
     """
     n, logs = F.count("*"), F.log("perplexity")
     z, free = NormalDist().inv_cdf(quantile), F.greatest(n - 1, F.lit(1))
@@ -96,7 +107,7 @@ def _limit(quantile: float) -> Column:
     )
     bound = F.exp(F.avg(logs) + student * F.stddev_samp(logs) * F.sqrt(1 + 1 / n))
     seen = F.percentile_approx("perplexity", quantile, 10_000)
-    return F.when(n * (1 - quantile) >= 1, seen).when(n >= LEAST_UNSEEN, F.greatest(seen, bound))
+    return F.when(n >= LEAST_UNSEEN, F.greatest(seen, bound))
 
 
 def _grams(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +209,7 @@ def _score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         codes, names = pd.factorize(grams)
         at = np.minimum(np.searchsorted(known, names), len(known) - 1)
         if not (known[at] == names).all():
-            raise RuntimeError("the table's files were split anew between two reads")
+            raise RuntimeError("the table's files changed between two reads")
         mean = np.add.reduceat(log_p[at][codes], starts) / part["text"].str.len().to_numpy()
         out.append(pd.DataFrame({"id": part["id"], "lang": part["lang"], "perplexity": np.exp(-mean)}))
     return pd.concat(out) if out else pd.DataFrame({"id": [], "lang": [], "perplexity": []})

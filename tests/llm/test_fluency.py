@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from blotter.llm import fluency
 from blotter.llm.fluency import _discounts, _log_probabilities, fluent_documents
 
 
@@ -77,7 +78,8 @@ def test_odd_rows_and_empty_tables(spark):
     trusted = spark.createDataFrame([(None,), *((i,) for i in range(40))], "x long")
     assert {r.id for r in fluent_documents(frame, trusted).collect()} >= set(range(40))
     assert not {r.id for r in fluent_documents(frame, trusted).collect()} & {51, 52, 53}
-    assert fluent_documents(frame, trusted.limit(0)).isEmpty()
+    unjudged = fluent_documents(frame, trusted.limit(0)).collect()
+    assert {r.id for r in unjudged} == {*range(40), 50, 53} and {r.limit for r in unjudged} == {None}
     assert fluent_documents(frame.limit(0), trusted).isEmpty()
 
 
@@ -95,3 +97,23 @@ def test_languages_with_few_or_no_trusted_texts_stay(spark):
         kept = {r.id: r.limit for r in fluent_documents(frame, trusted).collect()}
         assert all(i in kept and kept[i] is None for i in range(200, 300))
         assert sum(i in kept for i in range(200)) >= 195
+
+
+def test_blocks_stay_the_same_when_files_are_split_anew(spark, odd_dir, monkeypatch):
+    documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    trusted = documents.where("doc_id % 2 = 0").select("doc_id")
+    wanted = {r.id: r.perplexity for r in fluent_documents(documents, trusted).collect()}
+    whole, save = spark.conf.get("spark.sql.files.maxPartitionBytes"), fluency.saved
+
+    def saved(df, name):
+        out = save(df, name)
+        if name == "block-grams":  # as when executors come or go between the two reads
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "40k")
+        return out
+
+    monkeypatch.setattr(fluency, "saved", saved)
+    try:
+        got = {r.id: r.perplexity for r in fluent_documents(documents, trusted).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert got == pytest.approx(wanted)
