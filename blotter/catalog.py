@@ -3,15 +3,18 @@
 Every function here takes ``(spark, tables_dir)``, where ``tables_dir``
 holds one Parquet file or folder per table (``crime_reports_hist``,
 ``crime_reports_recent``, ``police_stations``, ``zip_geocodes``,
-``zip_incomes``). Reports that are saved as files are written below the
-session's shared folder (see ``blotter.session``), each run into a folder of
-its own so an earlier result stays readable, and returned as read back from
-there.
+``zip_incomes``). Reports and tables that are saved keep one place from run to
+run (see ``blotter.session.published_path``), where a complete new result
+replaces the last one, and are returned as read back from there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.plans import (
@@ -19,6 +22,7 @@ from blotter.plans import (
     dayparts,
     estimates,
     income,
+    investigations,
     merge,
     models,
     monthly,
@@ -28,17 +32,12 @@ from blotter.plans import (
     stations,
 )
 from blotter.schemas import INCIDENT_SCHEMA
-from blotter.session import fresh_path, shared_dir
-from blotter.sources.extracts import incidents_from_extracts, read_extract
+from blotter.session import fresh_path, published_path, shared_dir
+from blotter.sources.extracts import incidents_from_extracts, load_incidents, read_extract
 from blotter.sources.lookups import read_geocodes, read_incomes, read_stations
-from blotter.sources.sinks import (
-    read_csv_back,
-    write_csv,
-    write_parquet,
-    write_single_csv,
-    write_text_lines,
-)
-from blotter.sources.versioned import is_committed, path_signature
+from blotter.sources.published import publish_csv, publish_lines
+from blotter.sources.sinks import read_csv_back, write_csv, write_parquet
+from blotter.sources.versioned import commit_new_version, is_committed, path_signature, version_path
 
 
 # Base tables built in this process: input signature -> written folder.
@@ -61,6 +60,11 @@ class Tables:
     def recent(self) -> DataFrame:
         return read_extract(self.spark, self.path("crime_reports_recent"))
 
+    def signature(self) -> tuple:
+        """Names this session and the state of both extracts."""
+        extracts = (self.path("crime_reports_hist"), self.path("crime_reports_recent"))
+        return (self.spark.sparkContext.applicationId, *(path_signature(self.spark, p) for p in extracts))
+
     def incidents(self) -> DataFrame:
         """The de-duplicated incidents table, built once per session and input version.
 
@@ -71,12 +75,7 @@ class Tables:
         columns it needs, with its filters pushed into the scan, and no report
         repeats the de-duplication shuffle.
         """
-        hist, recent = self.path("crime_reports_hist"), self.path("crime_reports_recent")
-        key = (
-            self.spark.sparkContext.applicationId,
-            path_signature(self.spark, hist),
-            path_signature(self.spark, recent),
-        )
+        key = self.signature()
         out = _BUILT_INCIDENTS.get(key)
         if out is None or not is_committed(self.spark, out):
             out = fresh_path(self.spark, "tables", "incidents")
@@ -94,35 +93,35 @@ class Tables:
         return read_incomes(self.spark, self.path("zip_incomes"))
 
 
-def _saved_single_csv(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    """Write a small ordered report as one CSV file and return it read back."""
-    path = fresh_path(spark, "reports", name)
+def _published_csv(spark: SparkSession, report: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Replace the saved report of that name, one CSV file, and return it read back."""
+    path = f"{(folder or published_path(spark, 'reports')).rstrip('/')}/{name}.csv"
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in report.schema.fields])
-    write_single_csv(report, path)
+    publish_csv(report, path)
     return read_csv_back(spark, path, schema)
 
 
-def _saved_csv(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    """Write a report as CSV part files and return it read back."""
-    path = fresh_path(spark, "reports", name)
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in report.schema.fields])
-    write_csv(report, path)
-    return read_csv_back(spark, path, schema)
+def _new_version(
+    spark: SparkSession, name: str, table: DataFrame, write: Callable[[DataFrame, str], None] = write_parquet
+) -> str:
+    """Replace the saved table of that name and return where the new version lies."""
+    root = published_path(spark, "tables", name)
+    return version_path(root, commit_new_version(spark, root, table, write))
 
 
 # Calendar reports
 
 
-def top_months_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_months_per_year(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Each year's three busiest months, saved as one CSV file."""
     report = monthly.top_months_per_year(Tables(spark, tables_dir).incidents())
-    return _saved_single_csv(spark, report, "top_months_per_year")
+    return _published_csv(spark, report, "top_months_per_year", folder)
 
 
-def top_months_per_year_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_months_per_year_sql(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The same report stated in SQL over a view named ``incidents``, saved as one CSV file."""
     report = monthly.top_months_per_year_sql(spark, Tables(spark, tables_dir).incidents())
-    return _saved_single_csv(spark, report, "top_months_per_year_sql")
+    return _published_csv(spark, report, "top_months_per_year_sql", folder)
 
 
 def incidents_by_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,17 +155,17 @@ def weekday_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Parts of the day
 
 
-def street_crime_by_daypart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def street_crime_by_daypart(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Street incidents per part of the day, saved as one CSV file."""
     report = dayparts.street_crime_by_daypart(Tables(spark, tables_dir).incidents())
-    return _saved_single_csv(spark, report, "street_crime_by_daypart")
+    return _published_csv(spark, report, "street_crime_by_daypart", folder)
 
 
-def street_crime_by_daypart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def street_crime_by_daypart_lines(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The day-part counts as ``('label', n)`` lines in one text file, read back."""
     report = dayparts.street_crime_by_daypart_lines(Tables(spark, tables_dir).incidents())
-    path = fresh_path(spark, "reports", "street_crime_by_daypart_lines")
-    write_text_lines(report, path)
+    path = f"{(folder or published_path(spark, 'reports')).rstrip('/')}/street_crime_by_daypart_lines.txt"
+    publish_lines(report, path)
     return spark.read.text(path)
 
 
@@ -255,11 +254,11 @@ def richest_and_poorest_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return income.income_extremes(t.incidents(), t.geocodes(), t.incomes())
 
 
-def victim_descent_in_income_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def victim_descent_in_income_extremes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Victims of 2015 by descent over the income-extreme ZIPs, saved as CSV."""
     t = Tables(spark, tables_dir)
     report = income.victim_descent_in_income_extremes(t.incidents(), t.geocodes(), t.incomes())
-    return _saved_single_csv(spark, report, "victim_descent_in_income_extremes")
+    return _published_csv(spark, report, "victim_descent_in_income_extremes", folder)
 
 
 def victim_descent_by_join_strategy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,16 +297,16 @@ def assigned_station_per_incident(spark: SparkSession, tables_dir: str) -> DataF
     return stations.assigned_station_per_incident(t.incidents(), t.stations())
 
 
-def assigned_station_distance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assigned_station_distance_by_year(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     report = stations.assigned_station_distance_by_year(t.incidents(), t.stations())
-    return _saved_single_csv(spark, report, "assigned_station_distance_by_year")
+    return _published_csv(spark, report, "assigned_station_distance_by_year", folder)
 
 
-def assigned_station_distance_by_division(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assigned_station_distance_by_division(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     report = stations.assigned_station_distance_by_division(t.incidents(), t.stations())
-    return _saved_single_csv(spark, report, "assigned_station_distance_by_division")
+    return _published_csv(spark, report, "assigned_station_distance_by_division", folder)
 
 
 def nearest_station_per_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,16 +314,16 @@ def nearest_station_per_incident(spark: SparkSession, tables_dir: str) -> DataFr
     return stations.nearest_station_per_incident(t.incidents(), t.stations())
 
 
-def nearest_station_distance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def nearest_station_distance_by_year(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     report = stations.nearest_station_distance_by_year(t.incidents(), t.stations())
-    return _saved_single_csv(spark, report, "nearest_station_distance_by_year")
+    return _published_csv(spark, report, "nearest_station_distance_by_year", folder)
 
 
-def nearest_station_distance_by_division(spark: SparkSession, tables_dir: str) -> DataFrame:
+def nearest_station_distance_by_division(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     report = stations.nearest_station_distance_by_division(t.incidents(), t.stations())
-    return _saved_single_csv(spark, report, "nearest_station_distance_by_division")
+    return _published_csv(spark, report, "nearest_station_distance_by_division", folder)
 
 
 def incident_station_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,23 +356,61 @@ def count_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_crime_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and save the base table; return it as read back from Parquet."""
+    """Rebuild the base table from both extracts and return it as read back from Parquet.
+
+    Reports of this session over the same extracts read the new table.
+    """
     t = Tables(spark, tables_dir)
-    table, _ = base_table.ingest_incidents(
-        spark, t.hist(), t.recent(), fresh_path(spark, "tables", "incidents")
-    )
-    return table
+    path = _new_version(spark, "incidents", incidents_from_extracts(t.hist(), t.recent()))
+    _BUILT_INCIDENTS[t.signature()] = path
+    return spark.read.schema(INCIDENT_SCHEMA).parquet(path)
+
+
+def load_csv_extracts(spark: SparkSession, hist_csv: str, recent_csv: str) -> DataFrame:
+    """Rebuild the base table from extracts in CSV files and return it as read back."""
+    path = _new_version(spark, "incidents", load_incidents(spark, hist_csv, recent_csv, fmt="csv"))
+    return spark.read.schema(INCIDENT_SCHEMA).parquet(path)
+
+
+def refresh_saved_reports(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Rebuild the base table, save the nine standard reports in ``folder``, and list them.
+
+    One row per report: its name, the rows now saved for it, and the total of
+    its counts. Each report replaces its last version when it is complete.
+    """
+    ingest_crime_extracts(spark, tables_dir)
+    number_in_line = F.regexp_extract("value", r", (\d+)\)$", 1).cast("long")
+    counted = {
+        top_months_per_year: F.col("crime_total"),
+        top_months_per_year_sql: F.col("crime_total"),
+        street_crime_by_daypart: F.col("crime_count"),
+        street_crime_by_daypart_lines: number_in_line,
+        victim_descent_in_income_extremes: F.col("victim_count"),
+        assigned_station_distance_by_year: F.col("count"),
+        assigned_station_distance_by_division: F.col("count"),
+        nearest_station_distance_by_year: F.col("count"),
+        nearest_station_distance_by_division: F.col("count"),
+    }
+    listed = [
+        report(spark, tables_dir, folder).agg(
+            F.lit(report.__name__).alias("report"),
+            F.count("*").alias("saved_rows"),
+            F.coalesce(F.sum(count), F.lit(0)).cast("long").alias("total"),
+        )
+        for report, count in counted.items()
+    ]
+    return reduce(DataFrame.unionByName, listed)
 
 
 def partition_base_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = fresh_path(spark, "tables", "incidents_by_year")
-    base_table.write_partitioned_by_year(Tables(spark, tables_dir).incidents(), path)
+    incidents = Tables(spark, tables_dir).incidents()
+    path = _new_version(spark, "incidents_by_year", incidents, base_table.write_partitioned_by_year)
     return base_table.read_partitioned_by_year(spark, path)
 
 
 def csv_round_trip_base_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = fresh_path(spark, "exports", "incidents_csv")
-    return base_table.csv_round_trip(spark, Tables(spark, tables_dir).incidents(), path)
+    path = _new_version(spark, "incidents_csv", Tables(spark, tables_dir).incidents(), write_csv)
+    return read_csv_back(spark, path, INCIDENT_SCHEMA)
 
 
 def incidents_in_year(spark: SparkSession, tables_dir: str, year: int = 2015) -> DataFrame:
@@ -422,6 +459,18 @@ def upsert_recent_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.merge_into_table(spark, root, t.recent(), "recent")
 
 
+# Investigations
+
+
+def crime_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return investigations.crime_series(Tables(spark, tables_dir).incidents())
+
+
+def solved_case_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return investigations.solved_case_leads(t.hist().unionByName(t.recent()))
+
+
 # Estimates
 
 

@@ -39,3 +39,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder that no earlier run has used."""
     return output_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+
+
+def published_path(spark: SparkSession, *parts: str) -> str:
+    """A path that stays the same from run to run: ``<spark.checkpoint.dir>/blotter/<parts...>``.
+
+    The session's own checkpoint folder has a new name in every session, so
+    results that later runs replace lie beside it. Without the setting, a local
+    session keeps them in its own folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        return output_path(spark, *parts)
+    return "/".join([configured.rstrip("/"), "blotter", *parts])

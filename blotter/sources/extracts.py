@@ -16,19 +16,21 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_report_date
 from blotter.schemas import DATE_COLUMNS, RAW_REPORT_SCHEMA, REPORT_DATE_FORMAT
+from blotter.sources.csv_records import read_csv_records
 
 
 def read_extract(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Read one raw extract with the declared 28-column schema.
 
     ``fmt`` is ``parquet`` (columns matched by name) or ``csv`` (a header
-    line, columns matched by position). Any Hadoop-compatible URI works.
+    line, columns matched by position, empty text read as NULL). Any
+    Hadoop-compatible URI works.
     """
     reader = spark.read.schema(RAW_REPORT_SCHEMA)
     if fmt == "parquet":
         return reader.parquet(*([path] if isinstance(path, str) else path))
     if fmt == "csv":
-        return reader.options(header=True, multiLine=True, escape='"').csv(path)
+        return read_csv_records(spark, path, RAW_REPORT_SCHEMA)
     raise ValueError(f"unsupported extract format: {fmt}")
 
 

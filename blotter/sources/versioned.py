@@ -10,10 +10,13 @@ readers always get either the old table or the new one, never a mix.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from blotter.sources.sinks import write_parquet
+
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
 
 
@@ -55,19 +58,21 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
 
 
-def commit_new_version(spark: SparkSession, root: str, table: DataFrame) -> int:
+def commit_new_version(
+    spark: SparkSession, root: str, table: DataFrame, write: Callable[[DataFrame, str], None] = write_parquet
+) -> int:
     """Write ``table`` as the next version and return its number.
 
     The new version may be computed from the current one: it is written to a
     different folder, so the input files stay in place while it is read.
+    ``write`` may save another format or layout than plain Parquet.
     """
     versions = committed_versions(spark, root)
     nxt = (versions[-1] + 1) if versions else 1
-    table.write.mode("overwrite").parquet(version_path(root, nxt))
+    write(table, version_path(root, nxt))
     return nxt
 
 
-
 def path_signature(spark: SparkSession, path: str) -> tuple:
     """(name, size, modification time) of every file under ``path``, sorted.
 
