@@ -26,6 +26,7 @@ from blotter.plans import (
     merge,
     models,
     monthly,
+    outlook,
     profiles,
     quality,
     spatial,
@@ -471,6 +472,32 @@ def solved_case_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return investigations.solved_case_leads(t.hist().unionByName(t.recent()))
 
 
+# Outlook
+
+
+def hotspot_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.hotspot_significance(Tables(spark, tables_dir).incidents())
+
+
+def nowcast_monthly_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.nowcast_monthly_incidents(Tables(spark, tables_dir).incidents())
+
+
+def command_briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.command_briefing(Tables(spark, tables_dir).incidents())
+
+
+def incidents_by_income_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return outlook.incidents_by_income_quarter(t.incidents(), t.geocodes(), t.incomes())
+
+
+def release_victim_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the released victim table and return it as read back."""
+    released = outlook.release_victim_table(Tables(spark, tables_dir).incidents())
+    return spark.read.schema(released.schema).parquet(_new_version(spark, "released_victims", released))
+
+
 # Estimates
 
 

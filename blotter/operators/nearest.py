@@ -1,9 +1,10 @@
 """Point-to-site distances: the nearest site of every point, or all of them.
 
-The site table (police stations) is a small lookup. Its rows are checked
-against a bound, then carried into the plan as one array value, so every
-point is measured against every site inside its own task: there is no join,
-no shuffle of point rows, and identical points stay separate rows.
+A small site table, such as police stations, is carried into the plan as one
+array value once its size is checked. Every point is then measured against
+every site inside its own task: there is no join, no shuffle of point rows, and
+identical points stay separate rows. Larger site tables are searched through
+cells of space (see ``blotter.operators.site_search``).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.geo import haversine_km
+from blotter.operators.site_search import nearest_by_cells
 
 # Largest site table carried into the plan as an array value.
 DEFAULT_MAX_SITES = 5_000
@@ -71,9 +73,20 @@ def nearest_site(
 
     Sites without coordinates are ignored; equal distances go to the site
     that is smallest in ``tie_break`` order. No sites gives no rows. A point
-    with a NULL coordinate gets NULL site columns.
+    with a NULL coordinate gets NULL site columns. Up to ``max_sites`` sites are
+    compared directly; any number beyond that is searched through cells.
     """
     keep = list(dict.fromkeys([*tie_break, *site_cols]))
+    located = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
+    if located.limit(max_sites + 1).count() > max_sites:
+        order = [F.col(c) for c in tie_break]
+        found = F.struct(*[F.col(c) for c in site_cols])
+        listed = located.select(F.col(site_lat).alias("lat"), F.col(site_lon).alias("lon"), F.struct(*order).alias("order"), found.alias("site"))
+        near = nearest_by_cells(points.select(F.col(lat).alias("lat"), F.col(lon).alias("lon")), listed)
+        near = near.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "site", F.col("km").alias("_km"))
+        return points.join(near, (F.col(lat) == F.col("_lat")) & (F.col(lon) == F.col("_lon")), "left").select(
+            *[points[f"`{c}`"] for c in points.columns], *[F.col("site")[c].alias(c) for c in site_cols], F.col("_km").alias(distance_col)
+        )
     arr = _site_array(sites, site_lat, site_lon, keep, max_sites)
     site_types = {f.name: f.dataType for f in sites.schema.fields}
     if arr is None:

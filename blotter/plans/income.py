@@ -242,7 +242,7 @@ def zip_lookup_conflicts(geocodes: DataFrame) -> DataFrame:
     )
 
 
-_GEOCODES_CTE = """,
+GEOCODES_CTE = """,
 geo AS (
     SELECT TRY_CAST(lat AS DOUBLE) AS lat, TRY_CAST(lon AS DOUBLE) AS lon, zipcode
     FROM zip_geocodes
@@ -258,17 +258,17 @@ SELECT zip_code, community, {_CLEAN_INCOME_SQL} AS income
 FROM zip_incomes WHERE starts_with(community, 'Los Angeles')
 """
 
-GEOCODE_INCIDENTS_TO_ZIP_SQL = INCIDENTS_CTE + _GEOCODES_CTE + """
+GEOCODE_INCIDENTS_TO_ZIP_SQL = INCIDENTS_CTE + GEOCODES_CTE + """
 SELECT i.dr_no, i.date_occ, i.lat, i.lon, i.vict_descent, g.zipcode
 FROM incidents i JOIN geo g ON i.lat = g.lat AND i.lon = g.lon
 """
 
-ZIPS_WITH_INCIDENTS_SQL = INCIDENTS_CTE + _GEOCODES_CTE + """
+ZIPS_WITH_INCIDENTS_SQL = INCIDENTS_CTE + GEOCODES_CTE + """
 SELECT DISTINCT zip_code, community, estimated_median_income FROM zip_incomes
 WHERE zip_code IN (SELECT g.zipcode FROM incidents i JOIN geo g ON i.lat = g.lat AND i.lon = g.lon)
 """
 
-_EXTREMES_CTE = INCIDENTS_CTE + _GEOCODES_CTE + f""",
+_EXTREMES_CTE = INCIDENTS_CTE + GEOCODES_CTE + f""",
 victims AS (
     SELECT g.zipcode AS zip_code, i.vict_descent
     FROM incidents i JOIN geo g ON i.lat = g.lat AND i.lon = g.lon
@@ -312,19 +312,19 @@ CROSS JOIN report r
 ORDER BY s.strategy, r.victim_count DESC, r.descent
 """
 
-VICTIM_DESCENT_BY_ZIP_SQL = INCIDENTS_CTE + _GEOCODES_CTE + f"""
+VICTIM_DESCENT_BY_ZIP_SQL = INCIDENTS_CTE + GEOCODES_CTE + f"""
 SELECT g.zipcode, {DESCENT_LABEL_SQL} AS descent, count(*) AS victims
 FROM incidents i JOIN geo g ON i.lat = g.lat AND i.lon = g.lon
 WHERE i.vict_descent IS NOT NULL GROUP BY 1, 2
 """
 
-INCIDENTS_PER_ZIP_SQL = INCIDENTS_CTE + _GEOCODES_CTE + """
+INCIDENTS_PER_ZIP_SQL = INCIDENTS_CTE + GEOCODES_CTE + """
 SELECT g.zipcode, count(*) AS incidents
 FROM incidents i JOIN geo g ON i.lat = g.lat AND i.lon = g.lon
 GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST
 """
 
-GEOCODE_COVERAGE_BY_YEAR_SQL = INCIDENTS_CTE + _GEOCODES_CTE + """,
+GEOCODE_COVERAGE_BY_YEAR_SQL = INCIDENTS_CTE + GEOCODES_CTE + """,
 points AS (SELECT DISTINCT lat, lon FROM geo)
 SELECT CAST(year(i.date_occ) AS INTEGER) AS year, count(*) AS located,
        count(p.lat) AS matched, count(*) - count(p.lat) AS unmatched

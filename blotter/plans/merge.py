@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from blotter.functions.dates import parse_report_date
 from blotter.schemas import RAW_REPORT_COLUMNS, RAW_REPORT_SCHEMA
-from blotter.sources.versioned import commit_new_version, read_current
+from blotter.sources.split_table import read_split, update_split
 
 # Extract labels and their precedence in a merge (higher wins).
 SOURCE_PRECEDENCE = {"hist": 0, "recent": 1}
@@ -61,11 +61,11 @@ def upsert(current: DataFrame | None, updates: DataFrame, source: str) -> DataFr
 
 
 def merge_into_table(spark: SparkSession, root: str, updates: DataFrame, source: str) -> DataFrame:
-    """Merge raw ``updates`` into the versioned table at ``root`` and return the new version.
+    """Merge raw ``updates`` into the table at ``root`` and return it.
 
-    The result is written as a new version folder; the old version stays
-    readable until the new one has committed (see ``blotter.sources.versioned``).
+    The table is split by report number. Only the parts that hold an updated
+    report are written anew; a stopped merge leaves the table as it was (see
+    ``blotter.sources.split_table``).
     """
-    merged = upsert(read_current(spark, root, CURRENT_SCHEMA), updates, source)
-    commit_new_version(spark, root, merged)
-    return read_current(spark, root, CURRENT_SCHEMA)
+    update_split(tag_source(updates, source), root, "dr_no", CURRENT_SCHEMA, latest_version_per_report)
+    return read_split(spark, root, CURRENT_SCHEMA)

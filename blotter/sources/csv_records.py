@@ -48,7 +48,7 @@ def read_csv_records(spark: SparkSession, path: str | list[str], schema: T.Struc
     parsed = records.where(text != "").select(F.from_csv(text, fields, {"escape": '"', "multiLine": "true"}).alias("r"))
     return parsed.select(
         *(
-            F.nullif(F.col("r")[f.name], F.lit("")).alias(f.name) if f.dataType == T.StringType() else F.col("r")[f.name]
+            (F.nullif(F.col("r")[f.name], F.lit("")) if f.dataType == T.StringType() else F.col("r")[f.name]).alias(f.name)
             for f in schema
         )
     )

@@ -6,12 +6,15 @@ import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter import catalog
+from blotter.plans.merge import merge_into_table
 from blotter.schemas import RAW_REPORT_SCHEMA
 from blotter.sources.csv_records import read_csv_records
 from blotter.sources.extracts import read_extract
 from blotter.sources.published import publish_csv
+from blotter.sources.split_table import current_parts, part_of
 
 
 def test_refresh_leaves_one_current_result_per_report(spark, sf0001, tmp_path):
@@ -71,3 +74,17 @@ def test_extracts_come_back_from_csv(spark, odd_dir, tmp_path):
     back = read_extract(spark, str(tmp_path / "csv"), fmt="csv")
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in RAW_REPORT_SCHEMA]
     assert back.exceptAll(raw).isEmpty() and raw.exceptAll(back).isEmpty()
+
+
+def test_a_small_update_leaves_other_parts_unwritten(spark, odd_dir, tmp_path):
+    root, recent = str(tmp_path / "table"), read_extract(spark, f"{odd_dir}/crime_reports_recent.parquet")
+    merge_into_table(spark, root, recent, "hist")
+    before = current_parts(spark, root)
+    number = recent.agg(F.max("dr_no")).first()[0]
+    rows = merge_into_table(spark, root, recent.where(F.col("dr_no") == number).limit(1), "recent")
+    after = current_parts(spark, root)
+    assert len(before) > 20 and [p for p in after if after[p] != before[p]] == [
+        spark.range(1).select(part_of(F.lit(number))).first()[0]
+    ]
+    assert rows.count() == recent.select("dr_no").distinct().count()
+    assert rows.where("source = 'recent'").select("dr_no").collect() == [(number,)]
