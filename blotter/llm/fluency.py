@@ -26,7 +26,7 @@ from blotter.operators.joins import broadcast_if_small
 ORDER = 4
 LETTER_BITS = 64 // ORDER  # characters beyond the basic plane share codes
 LEAST_UNSEEN = 6  # trusted documents that tell the spread of a language
-BLOCK_ROWS = 2_000  # documents scored together
+BLOCK_ROWS = 4_000  # documents scored together
 
 
 def fluent_documents(
