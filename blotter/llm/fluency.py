@@ -65,6 +65,7 @@ def fluent_documents(
     )
     counts = asked.groupBy("gram").agg(F.sum("count").alias("count"))
     answers = asked.select("block", "gram").join(_log_probabilities(counts), "gram")
+    answers = answers.withColumn("log_p", F.col("log_p").cast("float"))  # there are many, and each is added to others
     scored = (
         texts.groupBy("block")
         .cogroup(answers.groupBy("block"))
@@ -202,7 +203,7 @@ def _discounts(table: DataFrame) -> tuple[float, float, float]:
 def _score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """Perplexity per character of a block's texts."""
     answers = answers.sort_values("gram")
-    known, log_p = answers["gram"].to_numpy(), answers["log_p"].to_numpy()
+    known, log_p = answers["gram"].to_numpy(), answers["log_p"].to_numpy(np.float64)
     out = []
     for part in text_chunks(texts):
         grams, starts = _grams(part["text"])
