@@ -1,28 +1,27 @@
 """Removes lines that repeat across a corpus, also when slightly changed.
 
-Each line gets a SimHash of its words. Lines of one SimHash are compared with
-the first of them by edit distance, which joins a family of variants in as many
-comparisons as it has lines; the few unlike it are compared among themselves. What then stands for each SimHash is joined on
-pairs of its three blocks, which brings together all that differ in one bit.
+A few changed words leave most runs of five words in a line untouched. Each line
+is filed under the runs with the smallest hashes, so two versions of one line
+meet under a run they share, whatever their length. The lines of one run are
+compared with the first of them by edit distance, which joins a family of
+versions in as many comparisons as it has lines; those unlike it are compared
+with all others of the run.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import saved
+from blotter.llm.common import chunk_pairs, saved
 from blotter.llm.graph import connected_components
-from blotter.llm.words import words
+from blotter.llm.words import SHINGLE_WORDS, words
 from blotter.operators.joins import broadcast_if_small
 
-# Three counters side by side in one long: bits s, s + 21 and s + 42 of a word's hash.
-LANE_BITS = 21
-LANES = sum(1 << (LANE_BITS * k) for k in range(3))
-BLOCKS = 3  # each as wide as a counter; one differing bit leaves two of them equal
-SIGNED_WORDS = 12
+RUNS = 8
+# One changed word can hit every run of a line this short, but not both of its halves.
+SHORT_LINE = 16
+CHUNK = 500
 
 
 def drop_repeated_lines(
@@ -34,108 +33,89 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``documents`` with one occurrence of each repeated line left in ``text``.
 
-    Returns the same rows and columns plus a last one, ``dropped_lines``. Lines
-    are compared in lower case without punctuation. They are linked when those
-    forms are equal, or when their SimHashes differ in one bit at most and
-    at least ``similarity`` of their words stay in an edit from one to the other. Of each linked group the occurrence with the smallest id and
-    line number stays. Lines under ``min_words`` words are left alone: headings
-    and list marks repeat naturally. A NULL text or id keeps its row unchanged,
-    and rows that repeat an id are treated alike.
+    Returns the same rows and columns plus a last one, ``dropped_lines``, which
+    takes the place of an input column of that name. Lines are compared in lower
+    case without punctuation. They are linked when those forms are equal, or when
+    at least ``similarity`` of their words stay in an edit from one to the other
+    and they share one of the runs they are filed under. Of each linked group the
+    occurrence with the smallest id and line number stays. Lines under
+    ``min_words`` words are left alone: headings and list marks repeat naturally.
+    A NULL text or id keeps its row unchanged, and rows that repeat an id are
+    treated alike.
     """
     keyed = documents.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    places = saved(_signed_lines(keyed, min_words), "lines")
-    lines = saved(
-        places.groupBy("line", "signature").agg(F.min(F.struct("doc", "pos")).alias("first"), F.count("*").alias("n")),
-        "distinct-lines",
-    )
-    links = _similar_lines(keyed, lines, similarity)
-    dropped = saved(_repeats(places, lines, links), "repeated-lines").withColumnRenamed("doc", "_doc")
-
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_dropped", i))
+    places = saved(_filed_lines(keyed, min_words), "lines")
+    lines = places.groupBy("line").agg(F.min(F.struct("doc", "pos")).alias("first"), F.count("*").alias("n"))
+    lines = saved(lines, "distinct-lines")
+    links = _similar_lines(keyed, places, lines, similarity)
+    dropped = saved(_repeats(places, lines, links), "repeated-lines")
+
+    columns = [c for c in documents.columns if c != "dropped_lines"]
+    rows = documents.select(F.col(doc_id).alias("doc"), F.struct(*columns).alias("row"))
     # The list of drops grows with the corpus, so it is never sent to every executor.
-    joined = documents.join(dropped.hint("merge"), F.col(doc_id) == F.col("_doc"), "left")
+    joined = rows.join(dropped.hint("merge"), "doc", "left")
+    whole = F.col("row").getField(text)
+    kept = F.array_join(F.filter(F.split(whole, "\n"), lambda _, i: ~F.array_contains("dropped", i)), "\n")
+    left = F.when(F.col("dropped").isNull(), whole).otherwise(kept)
     return joined.select(
-        *(
-            F.when(F.col("_dropped").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c)
-            if c == text
-            else F.col(c)
-            for c in documents.columns
-        ),
-        F.coalesce(F.size("_dropped"), F.lit(0)).alias("dropped_lines"),
+        *((left if c == text else F.col("row").getField(c)).alias(c) for c in columns),
+        F.coalesce(F.size("dropped"), F.lit(0)).alias("dropped_lines"),
     )
 
 
-def _signed_lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """Every line long enough, by place, with the hash of its words and their SimHash."""
+def _filed_lines(documents: DataFrame, min_words: int) -> DataFrame:
+    """Every line long enough, by place, with the hash of its words and the runs it is filed under."""
     lines = documents.select("doc", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
     hashed = lines.select("doc", "pos", F.transform(words("text"), lambda w: F.xxhash64(w)).alias("words"))
-    hashed = hashed.where(F.size("words") >= min_words)
-    counters = {
-        f"_{s}": F.sum(F.shiftrightunsigned("word", s).bitwiseAND(F.lit(LANES))) for s in range(LANE_BITS)
-    }
-    summed = (
-        hashed.select("doc", "pos", F.xxhash64("words").alias("line"), F.explode(_signing_words()).alias("word"))
-        .groupBy("doc", "pos", "line")
-        .agg(F.count("*").alias("n"), *(c.alias(name) for name, c in counters.items()))
+    return hashed.where(F.size("words") >= min_words).select(
+        "doc", "pos", F.xxhash64("words").alias("line"), F.size("words").alias("size"), _runs().alias("runs")
     )
-    # Adding this brings a counter's top bit up exactly where over half of the words have the bit.
-    lift = (F.lit((1 << (LANE_BITS - 1)) - 1) - F.floor(F.col("n") / 2)) * F.lit(LANES)
-    signature = F.lit(0).cast("long")
-    for s, name in enumerate(counters):
-        majority = F.shiftrightunsigned(F.col(name) + F.col("lift"), LANE_BITS - 1).bitwiseAND(F.lit(LANES))
-        signature = signature.bitwiseOR(F.shiftleft(majority, s))
-    return summed.withColumn("lift", lift).select("doc", "pos", "line", signature.alias("signature"))
 
 
-def _signing_words() -> Column:
-    """The distinct words that sign a line: the dozen with the smallest hashes.
+def _runs() -> Column:
+    """Hashes of a line's runs of five words, the smallest few; short lines add their halves."""
+    size = F.size("words")
+    runs = F.greatest(size - SHINGLE_WORDS + 1, F.lit(0))
+    hashed = F.slice("words", 1, runs)
+    for k in range(1, SHINGLE_WORDS):
+        hashed = F.zip_with(hashed, F.slice("words", k + 1, runs), lambda run, word: F.xxhash64(run, word))
+    smallest = F.slice(F.sort_array(F.array_distinct(hashed)), 1, RUNS)
 
-    A change elsewhere in a longer line then leaves its SimHash as it is.
-    """
-    return F.slice(F.sort_array(F.array_distinct("words")), 1, SIGNED_WORDS)
+    # A line with one word more has the same half when it rounds down from one word less.
+    halves = []
+    for half in (F.floor(size / 2), F.floor((size - 1) / 2)):
+        half = half.cast("int")
+        halves += [F.xxhash64(F.lit(1), F.slice("words", 1, half)), F.xxhash64(F.lit(2), F.slice("words", -half, half))]
+    ends = F.array_distinct(F.array(*halves))
+    return F.when(size < SHINGLE_WORDS, F.array().cast("array<bigint>")).when(
+        size < SHORT_LINE, F.array_union(smallest, ends)
+    ).otherwise(smallest)
 
 
-def _block_pairs(signature: str) -> Column:
-    """A key for each pair of the signature's blocks: the signature without the third."""
-    block = (1 << LANE_BITS) - 1
-    return F.array(
-        *(
-            F.xxhash64(F.lit(k), F.col(signature).bitwiseAND(F.lit(~(block << (LANE_BITS * k)))))
-            for k in range(BLOCKS)
-        )
-    )
-
-
-def _similar_lines(documents: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def _similar_lines(documents: DataFrame, places: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between different lines of nearly the same wording."""
-    signed = lines.groupBy("signature").agg(F.min("line").alias("leader"), F.count("*").alias("lines"))
-    signed = saved(signed, "line-signatures")
-    keyed = signed.select("signature", F.explode(_block_pairs("signature")).alias("block"))
-    differing = F.bit_count(F.col("signature").bitwiseXOR(F.col("other")))
-    near = (
-        keyed.join(keyed.toDF("other", "block"), "block")
-        .where((F.col("signature") < F.col("other")) & (differing == 1))
-        .join(signed.select("signature", F.col("leader").alias("a")), "signature")
-        .join(signed.select(F.col("signature").alias("other"), F.col("leader").alias("b")), "other")
-        .select("a", "b")
+    filed = places.select("line", "size", F.explode("runs").alias("run"))
+    shared = filed.groupBy("run").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    shared = saved(shared.where("first != last").select("run", F.col("first").alias("b")), "shared-runs")
+    members = saved(filed.join(broadcast_if_small(shared), "run").distinct(), "lines-by-run")
+    texts = saved(_line_texts(documents, lines, members.select("line").distinct()), "line-texts")
+
+    firsts = members.where("line != b").select(F.col("line").alias("a"), "b").distinct()
+    compared = saved(_compared(firsts, texts, similarity), "compared-lines")
+    alike = compared.where("alike").select("a", "b")
+    marked = members.join(alike.withColumnsRenamed({"a": "line"}).withColumn("joined", F.lit(True)), ["line", "b"], "left")
+    marked = marked.where("line != b").select("run", "line", "size", F.coalesce("joined", F.lit(False)).alias("joined"))
+    apart = marked.where("not joined").select("run").distinct()
+    cells = saved(chunk_pairs(marked.join(apart, "run", "left_semi"), ["run"], "line", CHUNK), "run-cells")
+    others = cells.select("run", "low", "high", *(F.col(c).alias(f"_{c}") for c in ("line", "size", "joined", "own")))
+    among = (
+        cells.join(others, ["run", "low", "high"])
+        .where("line < _line and (low = high or own != _own) and not (joined and _joined)")
+        .where(F.least("size", "_size") >= F.greatest("size", "_size") * similarity - 1e-9)
+        .select(F.col("line").alias("a"), F.col("_line").alias("b"))
         .distinct()
     )
-    near = saved(near, "near-signatures")
-    crowded = signed.where("lines > 1").select("signature")
-    members = saved(lines.join(crowded, "signature").select("line", "signature"), "line-groups")
-    wanted = members.select("line").unionAll(near.select("a")).unionAll(near.select("b")).distinct()
-    texts = saved(_line_texts(documents, lines, wanted), "line-texts")
-
-    links = saved(_compared(near, texts, similarity).where("alike").select("a", "b"), "line-links")
-    leaders = members.groupBy("signature").agg(F.min("line").alias("b"))
-    pairs = members.join(leaders, "signature").where("line != b").withColumnRenamed("line", "a")
-    compared = saved(_compared(pairs, texts, similarity), "compared-lines")
-    rest = compared.where("not alike").select("signature", "a")
-    among = rest.join(rest.toDF("signature", "b"), "signature").where("a > b")
-    among = _compared(among, texts, similarity)
-    return links.unionAll(compared.where("alike").select("a", "b")).unionAll(
-        among.where("alike").select("a", "b")
-    )
+    return alike.unionAll(_compared(among, texts, similarity).where("alike").select("a", "b"))
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -175,17 +155,16 @@ def _line_texts(documents: DataFrame, lines: DataFrame, wanted: DataFrame) -> Da
 
 def _repeats(places: DataFrame, lines: DataFrame, links: DataFrame) -> DataFrame:
     """Line numbers to drop per document."""
-    groups = connected_components(links).withColumnRenamed("id", "line")
-    grouped = lines.join(groups, "line", "left")
-    keepers = grouped.where("component is not null").groupBy("component").agg(F.min("first").alias("keeper"))
-    rule = (
-        grouped.join(keepers, "component", "left")
-        .where("n > 1 or keeper is not null")
-        .select("line", F.coalesce("keeper", "first").alias("keeper"))
-    )
+    groups = saved(connected_components(links).withColumnRenamed("id", "line"), "line-groups")
+    linked = saved(lines.join(groups, "line"), "linked-lines")
+    keepers = linked.groupBy("component").agg(F.min("first").alias("keeper"))
+    alone = lines.where("n > 1").join(groups, "line", "left_anti").select("line", F.col("first").alias("keeper"))
+    rule = linked.join(broadcast_if_small(keepers), "component").select("line", "keeper").unionAll(alone)
+    rule = saved(rule, "kept-places")
     return (
-        places.join(rule, "line")
+        places.select("doc", "pos", "line")
+        .join(broadcast_if_small(rule), "line")
         .where("not (doc <=> keeper.doc and pos <=> keeper.pos)")
         .groupBy("doc")
-        .agg(F.collect_set("pos").alias("_dropped"))
+        .agg(F.collect_set("pos").alias("dropped"))
     )

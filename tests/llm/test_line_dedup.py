@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+from blotter.llm import line_dedup
 from blotter.llm.line_dedup import drop_repeated_lines
 
 LETTERS = random.Random(4)
@@ -55,12 +56,52 @@ def test_slightly_changed_lines_go_and_others_stay(spark):
     assert (8, "Say it again, Sam.\n\n") in got
 
 
-def test_most_lines_with_one_changed_word_go(spark):
-    parts = LONG.split()
-    changed = [" ".join([*parts[:i], "changed", *parts[i + 1 :]]) for i in range(len(parts))]
-    got, _ = kept(spark, [(i, line, None) for i, line in enumerate([LONG, *changed])])
-    assert (0, LONG) in got
-    assert sum(text == "" for _, text in got) >= 0.75 * len(changed)
+def edits(a, b):
+    """Words to insert, delete or replace between two lines."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_changed_lines_go_as_in_a_comparison_of_all_pairs(spark):
+    rng = random.Random(11)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(4000)]
+    rows, partners = [], {}
+    for size in (8, 12, 20, 30, 50):
+        for _ in range(60):
+            line = rng.choices(vocabulary, k=size)
+            changed = list(line)
+            for _ in range(rng.randint(1, max(1, size // 10))):
+                at = rng.randrange(len(changed))
+                changed[at : at + 1] = rng.choice(([], ["new"], [changed[at], "more"]))
+            partners[len(rows) + 1] = (size, edits(line, changed) <= 0.2 * max(len(line), len(changed)) + 1e-9)
+            rows += [(len(rows), " ".join(line), None), (len(rows) + 1, " ".join(changed), None)]
+    got = dict(kept(spark, rows)[0])
+    assert all(got[d] == text for d, text, _ in rows if not partners.get(d, (0, False))[1])
+    for size in (8, 12, 20, 30, 50):
+        near = [d for d, (n, alike) in partners.items() if n == size and alike]
+        assert sum(got[d] == "" for d in near) >= 0.95 * len(near), size
+
+
+def test_lines_around_one_shared_passage_meet_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CHUNK", 7)
+    rng = random.Random(5)
+    passage = " ".join(f"shared{k}" for k in range(12))
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(14)) for _ in range(30)]
+    rows = [(i, f"{passage} {own[i % 30]}{' again' if i >= 30 else ''}", None) for i in range(60)]
+    got = dict(kept(spark, rows)[0])
+    assert sorted(d for d in got if got[d]) == list(range(30))
+
+
+def test_columns_with_the_names_of_inner_steps_stay(spark):
+    rows = [(1, "one two three four", 5, "a", "b"), (2, "one two three four", 6, "c", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, doc int, row string, dropped string")
+    out = drop_repeated_lines(frame)
+    assert out.columns == [*frame.columns, "dropped_lines"]
+    assert sorted(map(tuple, out.collect())) == [(*rows[0], 0), (2, "", 6, "c", None, 1)]
 
 
 def test_repeated_rows_and_empty_tables(spark):
