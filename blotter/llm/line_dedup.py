@@ -1,7 +1,7 @@
 """Removes lines that repeat across a corpus, also when slightly changed.
 
 A few changed words leave most runs of five words in a line untouched. Each line
-is filed under the runs with the smallest hashes, so two versions of one line
+is filed under a few runs that its words' hashes pick, so two versions of one line
 meet under a run they share, whatever their length. The lines of one run are
 compared with the first of them by edit distance, which joins a family of
 versions in as many comparisons as it has lines; those unlike it are compared
@@ -21,7 +21,7 @@ from blotter.operators.joins import broadcast_if_small
 RUNS = 8
 # One changed word can hit every run of a line this short, but not both of its halves.
 SHORT_LINE = 16
-CHUNK = 500
+CHUNK = 200
 
 
 def drop_repeated_lines(
@@ -68,18 +68,24 @@ def _filed_lines(documents: DataFrame, min_words: int) -> DataFrame:
     lines = documents.select("doc", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
     hashed = lines.select("doc", "pos", F.transform(words("text"), lambda w: F.xxhash64(w)).alias("words"))
     return hashed.where(F.size("words") >= min_words).select(
-        "doc", "pos", F.xxhash64("words").alias("line"), F.size("words").alias("size"), _runs().alias("runs")
+        "doc", "pos", F.xxhash64("words").alias("line"), _runs().alias("runs")
     )
 
 
 def _runs() -> Column:
-    """Hashes of a line's runs of five words, the smallest few; short lines add their halves."""
+    """Hashes of the runs of five words that begin at a line's smallest word hashes.
+
+    Short lines add their halves.
+    """
     size = F.size("words")
-    runs = F.greatest(size - SHINGLE_WORDS + 1, F.lit(0))
-    hashed = F.slice("words", 1, runs)
-    for k in range(1, SHINGLE_WORDS):
-        hashed = F.zip_with(hashed, F.slice("words", k + 1, runs), lambda run, word: F.xxhash64(run, word))
-    smallest = F.slice(F.sort_array(F.array_distinct(hashed)), 1, RUNS)
+    anchors = F.slice(F.sort_array(F.array_distinct("words")), 1, RUNS)
+    last = size - SHINGLE_WORDS + 1
+    begun = F.transform(
+        anchors,
+        lambda word: F.xxhash64(
+            F.slice("words", F.least(F.array_position("words", word).cast("int"), last), F.lit(SHINGLE_WORDS))
+        ),
+    )
 
     # A line with one word more has the same half when it rounds down from one word less.
     halves = []
@@ -88,13 +94,13 @@ def _runs() -> Column:
         halves += [F.xxhash64(F.lit(1), F.slice("words", 1, half)), F.xxhash64(F.lit(2), F.slice("words", -half, half))]
     ends = F.array_distinct(F.array(*halves))
     return F.when(size < SHINGLE_WORDS, F.array().cast("array<bigint>")).when(
-        size < SHORT_LINE, F.array_union(smallest, ends)
-    ).otherwise(smallest)
+        size < SHORT_LINE, F.array_union(begun, ends)
+    ).otherwise(F.array_distinct(begun))
 
 
 def _similar_lines(documents: DataFrame, places: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between different lines of nearly the same wording."""
-    filed = places.select("line", "size", F.explode("runs").alias("run"))
+    filed = places.select("line", F.explode("runs").alias("run"))
     shared = filed.groupBy("run").agg(F.min("line").alias("first"), F.max("line").alias("last"))
     shared = saved(shared.where("first != last").select("run", F.col("first").alias("b")), "shared-runs")
     members = saved(filed.join(broadcast_if_small(shared), "run").distinct(), "lines-by-run")
@@ -104,18 +110,24 @@ def _similar_lines(documents: DataFrame, places: DataFrame, lines: DataFrame, si
     compared = saved(_compared(firsts, texts, similarity), "compared-lines")
     alike = compared.where("alike").select("a", "b")
     marked = members.join(alike.withColumnsRenamed({"a": "line"}).withColumn("joined", F.lit(True)), ["line", "b"], "left")
-    marked = marked.where("line != b").select("run", "line", "size", F.coalesce("joined", F.lit(False)).alias("joined"))
+    marked = marked.where("line != b").select("run", "line", F.coalesce("joined", F.lit(False)).alias("joined"))
     apart = marked.where("not joined").select("run").distinct()
     cells = saved(chunk_pairs(marked.join(apart, "run", "left_semi"), ["run"], "line", CHUNK), "run-cells")
-    others = cells.select("run", "low", "high", *(F.col(c).alias(f"_{c}") for c in ("line", "size", "joined", "own")))
-    among = (
-        cells.join(others, ["run", "low", "high"])
-        .where("line < _line and (low = high or own != _own) and not (joined and _joined)")
-        .where(F.least("size", "_size") >= F.greatest("size", "_size") * similarity - 1e-9)
-        .select(F.col("line").alias("a"), F.col("_line").alias("b"))
-        .distinct()
-    )
-    return alike.unionAll(_compared(among, texts, similarity).where("alike").select("a", "b"))
+    return alike.unionAll(_linked_in_cells(cells.join(texts, "line"), similarity))
+
+
+def _linked_in_cells(cells: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) inside each cell; only alike lines leave it, never all pairs."""
+    cell = ["run", "low", "high"]
+    others = cells.groupBy(*cell).agg(F.collect_list(F.struct("line", "own", "joined", "text")).alias("others"))
+
+    def linked(other: Column) -> Column:
+        new = (F.col("line") < other["line"]) & ~(F.col("joined") & other["joined"])
+        met = (F.col("low") == F.col("high")) | (F.col("own") != other["own"])
+        return F.when(new & met, _alike(F.col("text"), other["text"], similarity)).otherwise(False)
+
+    found = cells.join(others, cell).select("line", F.filter("others", linked).alias("found"))
+    return found.select(F.col("line").alias("a"), F.explode("found.line").alias("b")).distinct()
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -123,17 +135,17 @@ def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     return (
         pairs.join(texts.toDF("a", "_text"), "a")
         .join(texts.toDF("b", "_other"), "b")
-        .withColumn("alike", _alike("_text", "_other", similarity))
+        .withColumn("alike", _alike(F.col("_text"), F.col("_other"), similarity))
         .drop("_text", "_other")
     )
 
 
-def _alike(a: str, b: str, similarity: float) -> Column:
+def _alike(a: Column, b: Column, similarity: float) -> Column:
     """Whether the edit distance is small against the longer text."""
     longest = F.greatest(F.length(a), F.length(b))
     allowed = F.floor(longest * (1 - similarity) + 1e-9).cast("int")
     near = F.abs(F.length(a) - F.length(b)) <= allowed
-    return F.when(near, F.call_function("levenshtein", F.col(a), F.col(b), allowed) >= 0).otherwise(False)
+    return F.when(near, F.call_function("levenshtein", a, b, allowed) >= 0).otherwise(False)
 
 
 def _symbols(text: Column) -> Column:
