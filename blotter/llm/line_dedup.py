@@ -65,8 +65,9 @@ def drop_repeated_lines(
 
 def _filed_lines(documents: DataFrame, min_words: int) -> DataFrame:
     """Every line long enough, by place, with the hash of its words and the runs it is filed under."""
-    lines = documents.select("doc", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
-    hashed = lines.select("doc", "pos", F.transform(words("text"), lambda w: F.xxhash64(w)).alias("words"))
+    # Hashed before they become rows: a filter on rows would make Spark split each line twice.
+    hashed = F.transform(F.split("text", "\n"), lambda line: F.transform(words(line), lambda w: F.xxhash64(w)))
+    hashed = documents.select("doc", F.posexplode(hashed).alias("pos", "words"))
     return hashed.where(F.size("words") >= min_words).select(
         "doc", "pos", F.xxhash64("words").alias("line"), _runs().alias("runs")
     )
