@@ -61,7 +61,7 @@ NOTICES = [
 def scan_licences(
     documents: DataFrame, text: str = "text", notices: list[Notice] | None = None
 ) -> DataFrame:
-    """``documents`` with a new last column ``licences``.
+    """``documents`` with a new last column ``licences``, in place of one of that name.
 
     Its fields: ``n_words``; ``n_base``, ``first_word`` and ``last_word`` (the
     places of the base phrases: how many, the first and the last start, counted
@@ -73,7 +73,7 @@ def scan_licences(
     """
     notices = NOTICES if notices is None else notices
     held = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), NO_WORD), "")
-    scanned = documents.select(F.struct("*").alias("_row"), held.alias("_held"))
+    scanned = documents.select(F.struct(*(c for c in documents.columns if c != "licences")).alias("_row"), held.alias("_held"))
     filed = _filed_by_rarest_words(scanned, notices)
     if not filed:
         places = F.array().cast(PLACES)

@@ -68,7 +68,9 @@ PAGE_RULES = [
 def judge_urls(
     pages: DataFrame, rules: list[UrlRule], url: str = "url", otherwise: str = "allow"
 ) -> DataFrame:
-    """``pages`` with a new last column ``judged``: host, path, rule and verdict.
+    """``pages`` with a new column ``judged``: host, path, rule and verdict.
+
+    An input column of that name is replaced.
 
     ``rule`` names the site rule that decided and is NULL where none fits;
     ``reason`` names the general pattern that decided then. Addresses that no

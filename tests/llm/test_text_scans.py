@@ -89,3 +89,9 @@ def test_licences_equal_reading_every_word(spark, odd_dir):
 
 def test_licences_of_an_empty_table(spark):
     assert scan_licences(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
+def test_an_input_column_named_licences_is_replaced(spark):
+    frame = spark.createDataFrame([(1, "x", "under the mit license")], "doc_id long, licences string, text string")
+    out = scan_licences(frame)
+    assert out.columns == ["doc_id", "text", "licences"] and out.first().licences.base_labels == "mit"
