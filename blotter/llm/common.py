@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def from_files(df: DataFrame) -> DataFrame:
+    """``df``, written and read back unless its rows already know their place in a file."""
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return saved(df, "rows")
+    return df
+
+
+def file_block(rows: int) -> Column:
+    """Names the run of ``rows`` rows of one file that a row lies in, however the file is split."""
+    return F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / rows))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

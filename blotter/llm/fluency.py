@@ -15,11 +15,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import saved
+from blotter.llm.common import file_block, from_files, saved
 from blotter.llm.word_arrays import text_chunks
 from blotter.operators.joins import broadcast_if_small
 
@@ -52,9 +51,8 @@ def fluent_documents(
     """
     marks = trusted.select(F.col(trusted.columns[0]).alias("id")).distinct()
     marks = marks.withColumn("counted", F.pmod(F.xxhash64("id"), F.lit(5)) > 0)
-    block = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / BLOCK_ROWS))
-    texts = _from_files(documents).select(
-        block.alias("block"), F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")
+    texts = from_files(documents).select(
+        file_block(BLOCK_ROWS).alias("block"), F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")
     ).where("text != ''")
     marks = broadcast_if_small(saved(marks, "trusted-ids"))
     asked = saved(
@@ -81,15 +79,6 @@ def fluent_documents(
     )
 
 
-def _from_files(documents: DataFrame) -> DataFrame:
-    """``documents``, written and read back unless its rows already know their place in a file."""
-    try:
-        documents.select("_metadata.row_index")
-    except AnalysisException:
-        return saved(documents, "documents")
-    return documents
-
-
 def _limit(quantile: float) -> Column:
     """The perplexity that a share ``quantile`` of such documents stays within.
 

@@ -9,7 +9,6 @@ import pandas as pd
 
 SHINGLE_WORDS = 5
 CHUNK_BYTES = 4_000_000
-HASH_BITS = 40
 
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -30,7 +29,7 @@ def text_chunks(frame: pd.DataFrame, text: str = "text") -> Iterator[pd.DataFram
 
 
 def shingle_counts(texts: pd.Series, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, ...]:
-    """Distinct shingles of each text: row number, hash of ``HASH_BITS`` bits, count.
+    """Distinct shingles of each text: row number, 64-bit hash, count.
 
     Words are runs of ASCII digits and letters in either case and of all
     characters beyond ASCII. A text of fewer words than ``size`` is one shingle,
@@ -62,10 +61,25 @@ def shingle_counts(texts: pd.Series, size: int = SHINGLE_WORDS) -> tuple[np.ndar
         joined[: len(same)] += np.where(same, word[k:] * np.uint64(2 * k * k + 2 * k + 1), np.uint64(0))
     place = np.arange(len(row)) - starts[row]
     whole = place <= np.maximum(counts[row] - size, 0)
-    keys = (row[whole].astype(np.uint64) << np.uint64(HASH_BITS)) | (mix(joined[whole]) >> np.uint64(64 - HASH_BITS))
-    keys.sort()
-    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    row, joined = row[whole], mix(joined[whole])
+    bounds = np.searchsorted(row, np.arange(len(packed) + 1))
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        joined[a:b].sort()
+    new = np.concatenate([[True], (joined[1:] != joined[:-1]) | (row[1:] != row[:-1])])
     at = np.nonzero(new)[0]
-    tally = np.diff(np.append(at, len(keys)))
-    keys = keys[at]
-    return (keys >> np.uint64(HASH_BITS)).astype(np.int64), keys & np.uint64((1 << HASH_BITS) - 1), tally
+    return row[at], joined[at], np.diff(np.append(at, len(joined)))
+
+
+def narrow(values: np.ndarray) -> bytes:
+    """Numbers from 0 on in as few bytes each as the largest needs."""
+    values = np.ascontiguousarray(values, dtype="<u8")
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return values.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def widen(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``narrow`` packed."""
+    out = np.zeros((count, 8), dtype=np.uint8)
+    if count:
+        out[:, : len(data) // count] = np.frombuffer(data, dtype=np.uint8).reshape(count, -1)
+    return out.view("<u8").reshape(-1)
