@@ -71,20 +71,21 @@ def arrest_features(incidents: DataFrame) -> DataFrame:
 def arrest_outcome_classifier(
     incidents: DataFrame, test_fraction: float = 0.2, seed: int = 42, reg: float = 0.01
 ) -> DataFrame:
-    """Fit on a random share of incidents and score the held-out rest.
+    """Fit on a random share of reports and score the incidents of the held-out rest.
 
-    Returns one row per held-out incident: ``dr_no``, the true ``arrested``
+    The share is drawn by report number, so the versions of one report are
+    never on both sides. Returns one row per held-out incident: ``dr_no``, the true ``arrested``
     label, ``arrest_probability`` and the 0/1 ``predicted`` label.
     """
     rows = arrest_features(incidents)
-    train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed)
+    held_out = F.pmod(F.xxhash64("dr_no", F.lit(seed)), F.lit(10_000)) < test_fraction * 10_000
     model = _categorical_pipeline(
         ["area", "crm_cd", "premis_cd", "part_of_day", "vict_sex", "vict_descent"],
         ["vict_age", "age_known"],
         "arrested",
         reg,
-    ).fit(train)
-    return model.transform(test).select(
+    ).fit(rows.where(~held_out))
+    return model.transform(rows.where(held_out)).select(
         "dr_no",
         "arrested",
         vector_to_array("prob")[1].alias("arrest_probability"),
@@ -128,21 +129,35 @@ def firearm_involvement_classifier(
 
 
 def monthly_counts_by_area(incidents: DataFrame) -> DataFrame:
-    """Incidents per area and month of occurrence, with a month index ``t`` (months since year 0)."""
-    return (
+    """Incidents per area and month of occurrence, with a month index ``t`` (months since year 0).
+
+    An area's months run from its first incident to the last month that any
+    area has on record; those without incidents count 0.
+    """
+    t = F.year("date_occ") * 12 + F.month("date_occ") - 1
+    counts = (
         incidents.where(F.col("date_occ").isNotNull())
-        .groupBy("area", F.year("date_occ").alias("year"), F.month("date_occ").alias("month"))
-        .agg(F.count(F.lit(1)).alias("incidents"))
-        .withColumn("t", F.col("year") * 12 + F.col("month") - 1)
+        .groupBy(F.col("area").alias("c_area"), t.alias("c_t"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    last = counts.agg(F.max("c_t")).scalar()
+    months = counts.groupBy(F.col("c_area").alias("area")).agg(F.min("c_t").alias("first")).select(
+        "area", F.explode(F.sequence("first", last)).alias("t")
+    )
+    return months.join(counts, months["area"].eqNullSafe(counts["c_area"]) & (F.col("t") == F.col("c_t")), "left").select(
+        "area",
+        F.floor(F.col("t") / 12).cast("int").alias("year"),
+        (F.col("t") % 12 + 1).alias("month"),
+        F.coalesce("n", F.lit(0)).alias("incidents"),
+        "t",
     )
 
 
 def fit_monthly_trend(monthly: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fit ``count(t) = b·t + s(calendar month)`` per area by least squares.
 
-    ``monthly`` has one row per area and month with incidents (area, month,
-    t, incidents). The slope is measured within each calendar month, so it
-    is not confused with the seasons. Returns the per-area table (f_area,
+    ``monthly`` has one row per area and month (area, month, t, incidents). The slope is measured within each calendar month, so it
+    is not confused with the seasons; under a year of history shows none. Returns the per-area table (f_area,
     last_t, b, level), where ``level`` is the area's intercept for calendar
     months it has never seen, and the per-area-and-month table (m_area,
     m_month, mt, my) from which each month's own level follows.
@@ -193,7 +208,7 @@ def _months_after(trend: DataFrame, first: Column, count: int) -> DataFrame:
 
 
 def monthly_incident_forecast(incidents: DataFrame, horizon: int = 12) -> DataFrame:
-    """Per area, forecast incidents for the ``horizon`` months after its last month on record.
+    """Per area, forecast incidents for the ``horizon`` months after the last month on record.
 
     See ``fit_monthly_trend`` for the model. A calendar month the area has
     never seen gets the area's overall level. Forecasts below zero are
@@ -210,11 +225,10 @@ def monthly_incident_forecast(incidents: DataFrame, horizon: int = 12) -> DataFr
 
 
 def monthly_forecast_backtest(incidents: DataFrame, holdout: int = 12) -> DataFrame:
-    """Score the monthly forecast on each area's last ``holdout`` months.
+    """Score the monthly forecast on the last ``holdout`` months on record.
 
-    Per area, the model is fitted on every month before the last
-    ``holdout`` months of its record and asked for those months; a held-out
-    month without incidents counts as 0 actual incidents. Areas with no
+    Per area, the model is fitted on every month before them and asked for
+    those months; a month without incidents counts as 0. Areas with no
     month before the held-out window are left out. Columns: area, months,
     actual, forecast (totals over the window), mae, rmse, bias (mean
     forecast minus actual) and mape (mean absolute error over actual, on

@@ -191,7 +191,10 @@ def test_arrest_classifier_beats_the_majority_rate(spark, sf001):
     accuracy = np.mean([r["arrested"] == r["predicted"] for r in rows])
     base = np.mean([r["arrested"] for r in rows])
     assert accuracy >= max(base, 1 - base) - 0.01
-    assert len({r["dr_no"] for r in rows}) <= len(rows)
+    # All versions of a report are held out together.
+    held_out = {r["dr_no"] for r in rows}
+    reports = catalog.Tables(spark, sf001).incidents().select("dr_no").collect()
+    assert sum(r["dr_no"] in held_out for r in reports) == len(rows) < len(reports) / 4
 
 
 def test_firearm_classifier_scores_rows_without_a_weapon_code(spark, sf001):
@@ -222,17 +225,17 @@ def test_forecast_recovers_a_trend_with_seasons(spark):
         assert r["forecast"] == pytest.approx(expected, abs=1e-6)
 
 
-def _backtest_by_hand(counts, holdout=12):
-    """Brute-force backtest of one area's {month index: count} series, or None."""
-    cutoff = max(counts) - holdout
-    train = {t: y for t, y in counts.items() if t <= cutoff}
-    if not train:
-        return None
+def _backtest_by_hand(counts, last, holdout=12):
+    """Brute-force backtest of one area's {month index: count} series up to month ``last``."""
+    cutoff = last - holdout
+    train = {t: counts.get(t, 0) for t in range(min(counts), cutoff + 1)}
     ts = sorted(train)
     months = sorted({t % 12 for t in ts})
     design = np.array([[t] + [1.0 if t % 12 == m else 0.0 for m in months] for t in ts])
     coef, *_ = np.linalg.lstsq(design, np.array([train[t] for t in ts], float), rcond=None)
     b, levels = coef[0], dict(zip(months, coef[1:]))
+    if len(ts) == len(months):  # no calendar month comes twice, so no slope shows
+        b, levels = 0.0, {t % 12: train[t] for t in ts}
     overall = np.mean([train[t] for t in ts]) - b * np.mean(ts)
     window = range(cutoff + 1, cutoff + holdout + 1)
     pred = np.array([max(b * t + levels.get(t % 12, overall), 0.0) for t in window])
@@ -248,12 +251,13 @@ def _backtest_by_hand(counts, holdout=12):
 
 def test_forecast_backtest_matches_a_brute_force_fit(spark):
     rng = np.random.default_rng(7)
-    rows, counts = [], {1: {}, 2: {}, 3: {}}
+    rows, counts = [], {1: {}, 2: {}, 3: {}, 4: {}}
     n = 0
     # Made-up histories: area 1 over 40 months with one empty held-out month,
-    # area 2 over 30 months missing a calendar month in training, area 3 over
-    # 12 months only (nothing left to train on).
-    spans = {1: range(40), 2: range(30), 3: range(12)}
+    # area 2 with empty months in training and none after the 30th, area 3 in the
+    # last 12 months only (nothing left to train on), area 4 with calendar months
+    # that training never saw.
+    spans = {1: range(40), 2: range(30), 3: range(28, 40), 4: range(20, 40)}
     for area, span in spans.items():
         for i in span:
             if (area == 1 and i == 35) or (area == 2 and i % 12 == 4 and i < 18):
@@ -265,8 +269,8 @@ def test_forecast_backtest_matches_a_brute_force_fit(spark):
                 n += 1
                 rows.append((n, f"{month:02d}/10/{year} 12:00:00 AM", area, 34.0, -118.0, None, "IC"))
     got = {r["area"]: r for r in models.monthly_forecast_backtest(_tiny_incidents(spark, rows)).collect()}
-    assert set(got) == {1, 2}
-    for area in (1, 2):
-        expected = _backtest_by_hand(counts[area])
+    assert set(got) == {1, 2, 4}
+    for area in (1, 2, 4):
+        expected = _backtest_by_hand(counts[area], last=2016 * 12 + 39)
         for name, value in expected.items():
             assert got[area][name] == pytest.approx(value, abs=1e-6), (area, name)
