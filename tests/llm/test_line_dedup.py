@@ -96,6 +96,18 @@ def test_lines_around_one_shared_passage_meet_in_chunks(spark, monkeypatch):
     assert sorted(d for d in got if got[d]) == list(range(30))
 
 
+def test_links_grow_with_the_lines_where_families_share_a_passage(spark, monkeypatch):
+    counts = []
+    join = line_dedup.connected_components
+    monkeypatch.setattr(line_dedup, "connected_components", lambda links: counts.append(links.count()) or join(links))
+    passage = " ".join(f"shared{k}" for k in range(12))
+    own = [" ".join(f"{family}{k}" for k in range(12)) for family in ("north", "south")]
+    rows = [(i, f"{passage} {own[i % 2]} version{i}", None) for i in range(200)]
+    got = dict(kept(spark, rows)[0])
+    assert sorted(d for d in got if got[d]) == [0, 1]
+    assert sum(counts) < 10 * len(rows)  # the pairs within one family are 4,950
+
+
 def test_columns_with_the_names_of_inner_steps_stay(spark):
     rows = [(1, "one two three four", 5, "a", "b"), (2, "one two three four", 6, "c", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, doc int, row string, dropped string")
