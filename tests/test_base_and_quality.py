@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from blotter import catalog
 from blotter.plans import base_table, merge, quality
-from blotter.schemas import RAW_REPORT_COLUMNS
+from blotter.schemas import RAW_REPORT_COLUMNS, RAW_REPORT_SCHEMA
 from blotter.session import fresh_path
+from blotter.sources.extracts import deduplicate_reports
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -121,3 +122,12 @@ def test_one_scan_count_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     t = catalog.Tables(spark, folder)
     assert_same_rows(base_table.count_incidents(t.hist(), t.recent()), base_table.COUNT_INCIDENTS_SQL, folder)
+
+
+def test_reports_are_compared_once_after_the_shuffle(spark):
+    row = [None] * len(RAW_REPORT_SCHEMA)
+    reports = spark.createDataFrame([[1, *row[1:]], [1, *row[1:]], [2, *row[1:]]], RAW_REPORT_SCHEMA)
+    distinct = deduplicate_reports(reports)
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+    assert sorted(r.dr_no for r in distinct.collect()) == [1, 2]
