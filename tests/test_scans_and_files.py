@@ -48,3 +48,12 @@ def test_csv_keeps_quotes_blanks_and_line_breaks(spark):
     write_csv(report, path)
     assert read_csv_back(spark, path, RAW_REPORT_SCHEMA).collect() == report.collect()
     assert read_extract(spark, path, fmt="csv").where(F.col("location").contains("REAR ")).collect() == report.collect()
+
+
+def test_csv_files_stay_small_and_come_back_whole(spark):
+    table = spark.range(10).selectExpr("id", "concat('a ', id, '\\n') as text").coalesce(1)
+    path = fresh_path(spark, "test", "csv")
+    write_csv(table, path, rows_per_file=4)
+    back = read_csv_back(spark, path, table.schema)
+    assert len(back.inputFiles()) == 3
+    assert sorted(back.collect()) == sorted(table.collect())
