@@ -7,9 +7,8 @@ and within the same extract the latest filing date wins (unreadable dates
 count as earliest). Remaining ties are broken by the full row, so the pick is
 deterministic and re-applying the same updates changes nothing.
 
-The pick is one ``max`` over a struct per ``dr_no``: a partial aggregate that
-keeps one candidate per key on the map side, so a report number repeated on
-a third of all rows still sends only one row per map task into the shuffle.
+The pick is one ``max`` over a struct per ``dr_no``. A merge into the saved table
+deals the rows out once, by report number, for the pick and for writing.
 """
 
 from __future__ import annotations
@@ -38,18 +37,21 @@ def tag_source(raw: DataFrame, source: str) -> DataFrame:
     return raw.select(*RAW_REPORT_COLUMNS, F.lit(source).alias("source"))
 
 
-def latest_version_per_report(candidates: DataFrame) -> DataFrame:
-    """One row per ``dr_no``: highest source precedence, then latest filing date."""
+def latest_version_per_report(candidates: DataFrame, *kept: str) -> DataFrame:
+    """One row per ``dr_no``: highest source precedence, then latest filing date.
+
+    Columns named in ``kept`` follow from the report number and stay.
+    """
     precedence = F.lit(0)
     for name, rank in SOURCE_PRECEDENCE.items():
         precedence = F.when(F.col("source") == name, F.lit(rank)).otherwise(precedence)
     filed = F.coalesce(parse_report_date(F.col("date_rptd")), F.lit(EARLIEST_FILED).cast("date"))
     others = [c for c in RAW_REPORT_COLUMNS if c != "dr_no"]
-    best = candidates.groupBy("dr_no").agg(
+    best = candidates.groupBy(*kept, "dr_no").agg(
         F.max(F.struct(precedence.alias("_p"), filed.alias("_d"), *others, "source")).alias("_b")
     )
-    return best.select("dr_no", *[F.col(f"_b.{c}").alias(c) for c in [*others, "source"]]).select(
-        *CURRENT_SCHEMA.fieldNames()
+    return best.select(*kept, "dr_no", *[F.col(f"_b.{c}").alias(c) for c in [*others, "source"]]).select(
+        *CURRENT_SCHEMA.fieldNames(), *kept
     )
 
 

@@ -39,22 +39,23 @@ def read_split(spark: SparkSession, root: str, schema: T.StructType, parts: set[
 
 
 def update_split(
-    updates: DataFrame, root: str, key: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], parts: int = PARTS
+    updates: DataFrame, root: str, key: str, schema: T.StructType, merge: Callable[[DataFrame, str], DataFrame], parts: int = PARTS
 ) -> set[int]:
-    """Replace the parts that ``updates`` touch by ``merge(their rows and the updates)``; return them.
+    """Replace the parts that ``updates`` touch by their rows merged with the updates; return them.
 
-    ``merge`` must give rows of ``schema`` and may look at rows of one key only.
-    A table has one writer at a time, and keeps its number of ``parts``.
+    ``merge(rows, part)`` must give rows of ``schema`` and the column named
+    ``part``, and look only at rows that agree in that column and the key. A table
+    has one writer at a time, and keeps its number of ``parts``.
     """
     spark = updates.sparkSession
     touched = {r.part for r in updates.select(part_of(key, parts).alias("part")).distinct().collect()}
     if not touched:
         return touched
-    merged = merge(read_split(spark, root, schema, touched).unionByName(updates))
+    rows = read_split(spark, root, schema, touched).unionByName(updates).withColumn("_part", part_of(key, parts))
+    # Dealt out once, for the merge and the files alike: a task gets all rows of its keys, from one part or a few.
+    merged = merge(rows.repartitionByRange("_part", key), "_part")
     folder = f"{root}/data/{uuid.uuid4().hex}"
-    # Rows are gathered by part, so each part is a few files whatever the number of tasks.
-    gathered = merged.withColumn("_part", part_of(key, parts)).hint("rebalance", F.col("_part"))
-    gathered.write.partitionBy("_part").parquet(folder)
+    merged.write.partitionBy("_part").parquet(folder)
     listed = current_parts(spark, root) | {part: f"{folder}/_part={part}" for part in touched}
     commit_new_version(spark, f"{root}/parts", spark.createDataFrame(sorted(listed.items()), LISTED).coalesce(1))
     return touched

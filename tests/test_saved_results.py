@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter import catalog
-from blotter.plans.merge import merge_into_table
+from blotter.plans.merge import CURRENT_SCHEMA, latest_version_per_report, merge_into_table, tag_source
 from blotter.schemas import RAW_REPORT_SCHEMA
 from blotter.sources.csv_records import read_csv_records
 from blotter.sources.extracts import read_extract
 from blotter.sources.published import publish_csv
-from blotter.sources.split_table import current_parts, part_of
+from blotter.sources.split_table import current_parts, part_of, read_split, update_split
 
 
 def test_refresh_leaves_one_current_result_per_report(spark, sf0001, tmp_path):
@@ -88,3 +88,19 @@ def test_a_small_update_leaves_other_parts_unwritten(spark, odd_dir, tmp_path):
     ]
     assert rows.count() == recent.select("dr_no").distinct().count()
     assert rows.where("source = 'recent'").select("dr_no").collect() == [(number,)]
+
+
+def test_a_merge_deals_its_rows_out_once(spark, odd_dir, tmp_path):
+    plans = []
+
+    def merge(rows, part):
+        merged = latest_version_per_report(rows, part)
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    root, recent = str(tmp_path / "table"), read_extract(spark, f"{odd_dir}/crime_reports_recent.parquet")
+    for source in ("hist", "recent"):
+        update_split(tag_source(recent, source), root, "dr_no", CURRENT_SCHEMA, merge)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+    rows = read_split(spark, root, CURRENT_SCHEMA)
+    assert rows.count() == rows.select("dr_no").distinct().count() == recent.select("dr_no").distinct().count()
