@@ -32,6 +32,13 @@ def slow_crc32c(data: bytes) -> int:
     return state ^ 0xFFFFFFFF
 
 
+def test_words_that_differ_after_a_null_character_keep_their_own_ids():
+    texts = ["x a\0b a\0c", "a\0c a\0b"]
+    ids, sizes = WordTokens(BYTE_LEVEL).encode(texts)
+    want = [e.ids for e in Tokenizer.from_file(BYTE_LEVEL).encode_batch(texts, add_special_tokens=False)]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(x) for x in want]
+
+
 def test_checksum_equals_the_bitwise_one():
     rng = np.random.default_rng(1)
     strings = [rng.bytes(n) for n in (0, 1, 3, 4, 5, 251, 252, 253, 256, 3, 1500)]
