@@ -86,6 +86,23 @@ def test_changed_lines_go_as_in_a_comparison_of_all_pairs(spark):
         assert sum(got[d] == "" for d in near) >= 0.95 * len(near), size
 
 
+def test_comparison_of_forms_equals_counted_edits(spark):
+    rng = random.Random(3)
+    rows = []
+    for size in (5, 20, 70, 200):
+        for changes in range(0, size // 2, max(1, size // 20)):
+            line = [rng.randrange(1, 0xD000) for _ in range(size)]
+            changed = list(line)
+            for at in rng.sample(range(size), changes):
+                changed[at] = rng.randrange(1, 0xD000)
+            rows.append((line, changed[changes % 3 :]))
+    frame = spark.createDataFrame(rows, "a array<int>, b array<int>")
+    forms = frame.select("a", "b", line_dedup._form("a").alias("x"), line_dedup._form("b").alias("y"))
+    got = forms.select("a", "b", line_dedup._alike(forms.x, forms.y, 0.8)).collect()
+    assert {alike for _, _, alike in got} == {True, False}
+    assert all(alike == (edits(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9) for a, b, alike in got)
+
+
 def test_lines_around_one_shared_passage_meet_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "CHUNK", 7)
     rng = random.Random(5)
